@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.operators import models, orders
+from marketstar.operators import audits, customers, models, orders, products, quality, sellers
 from marketstar.sources.raw import RawTables
 
 
@@ -52,3 +52,256 @@ def order_revenue_stats_by_status(spark: SparkSession, folder: str) -> DataFrame
 def monthly_delivery_time_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Median, p90, mean and negative counts of delivery minutes per month."""
     return orders.monthly_delivery_time_stats(_fact_orders(_raw(spark, folder)))
+
+
+def _customers(raw: RawTables) -> DataFrame:
+    return models.dim_customers(raw.customers)
+
+
+def _dim_sellers(raw: RawTables) -> DataFrame:
+    return models.dim_sellers(raw.sellers, raw.items, exact=True)
+
+
+def _fact_order_items(raw: RawTables) -> DataFrame:
+    return models.fact_order_items(raw.orders, raw.items, exact=True)
+
+
+def _dim_products(raw: RawTables) -> DataFrame:
+    return models.dim_products(raw.products, raw.translation)
+
+
+# --- customer reports --------------------------------------------------------
+
+def orders_by_customer_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, customers, items, revenue and freight per customer state."""
+    raw = _raw(spark, folder)
+    return customers.orders_by_customer_state(_fact_orders(raw), _customers(raw))
+
+
+def orders_by_customer_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, customers, items, revenue and freight per customer city."""
+    raw = _raw(spark, folder)
+    return customers.orders_by_customer_city(_fact_orders(raw), _customers(raw))
+
+
+def top_customer_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The five customer states with the most revenue."""
+    return customers.top_customer_states(orders_by_customer_state(spark, folder))
+
+
+def top_customer_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The thirty customer cities with the most revenue."""
+    return customers.top_customer_cities(orders_by_customer_city(spark, folder))
+
+
+def customer_location_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customer states and cities have orders."""
+    raw = _raw(spark, folder)
+    return customers.customer_location_counts(_fact_orders(raw), _customers(raw))
+
+
+def monthly_revenue_by_customer_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and items per customer state and month."""
+    raw = _raw(spark, folder)
+    return customers.monthly_revenue_by_customer_state(_fact_orders(raw), _customers(raw))
+
+
+def late_delivery_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders delivered after their estimate per customer state."""
+    raw = _raw(spark, folder)
+    return customers.late_delivery_by_state(_fact_orders(raw), _customers(raw))
+
+
+def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons with two or more orders."""
+    raw = _raw(spark, folder)
+    return customers.repeat_buyers(_fact_orders(raw), _customers(raw))
+
+
+def customer_city_revenue_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per folded customer city name."""
+    raw = _raw(spark, folder)
+    return customers.customer_city_revenue_normalized(_fact_orders(raw), _customers(raw))
+
+
+# --- seller reports ----------------------------------------------------------
+
+def seller_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and non-NULL count of every seller dimension column."""
+    raw = _raw(spark, folder)
+    return sellers.seller_profile(models.dim_sellers(raw.sellers, raw.items))
+
+
+def seller_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight statistics of seller zip prefix and lifetime revenue."""
+    return sellers.seller_summary_stats(_dim_sellers(_raw(spark, folder)))
+
+
+def seller_revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller revenue per stored city name."""
+    return sellers.seller_revenue_by_city(_dim_sellers(_raw(spark, folder)))
+
+
+def seller_revenue_by_clean_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller revenue per corrected city name."""
+    return sellers.seller_revenue_by_clean_city(_dim_sellers(_raw(spark, folder)))
+
+
+def seller_city_revenue_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight statistics over corrected per-city seller revenue."""
+    return sellers.seller_city_revenue_stats(_dim_sellers(_raw(spark, folder)))
+
+
+def seller_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller revenue per state, smallest first."""
+    return sellers.seller_revenue_by_state(_dim_sellers(_raw(spark, folder)))
+
+
+def seller_state_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller revenue per state with its percentage of the total."""
+    return sellers.seller_state_revenue_share(seller_revenue_by_state(spark, folder))
+
+
+def seller_capped_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 5,000 seller dimension rows."""
+    raw = _raw(spark, folder)
+    return sellers.seller_capped_fetch(models.dim_sellers(raw.sellers, raw.items))
+
+
+def top_sellers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The thirty sellers with the most lifetime revenue."""
+    raw = _raw(spark, folder)
+    return sellers.top_sellers_by_revenue(models.dim_sellers(raw.sellers, raw.items))
+
+
+def seller_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, orders and revenue per seller and month."""
+    return sellers.seller_monthly_revenue(_fact_order_items(_raw(spark, folder)))
+
+
+def state_to_state_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Item revenue between seller states and customer states."""
+    raw = _raw(spark, folder)
+    return sellers.state_to_state_revenue(_fact_order_items(raw), _customers(raw),
+                                          _dim_sellers(raw))
+
+
+# --- product reports ---------------------------------------------------------
+
+def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, orders, revenue and mean price per English category."""
+    raw = _raw(spark, folder)
+    return products.category_revenue(_fact_order_items(raw), _dim_products(raw))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The three highest-revenue products per English category."""
+    raw = _raw(spark, folder)
+    return products.top_products_per_category(_fact_order_items(raw), _dim_products(raw))
+
+
+def product_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight statistics per numeric raw product column."""
+    return products.product_numeric_summary(_raw(spark, folder).products)
+
+
+def category_translation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, untranslated and ambiguous raw categories with product counts."""
+    raw = _raw(spark, folder)
+    return products.category_translation_coverage(raw.products, raw.translation)
+
+
+# --- audits ------------------------------------------------------------------
+
+def status_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order rows per exact status value, flagged when not accepted."""
+    return audits.status_value_audit(_raw(spark, folder).orders)
+
+
+def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw orders that no item references."""
+    raw = _raw(spark, folder)
+    return audits.orders_without_items(raw.orders, raw.items)
+
+
+def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign-key values without a parent for every raw reference."""
+    return audits.orphan_key_report(_raw(spark, folder))
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys held by several rows, exact repeats told from conflicting versions."""
+    return audits.duplicate_key_report(_raw(spark, folder))
+
+
+def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, type and non-NULL count of every raw column."""
+    return audits.raw_column_profile(_raw(spark, folder))
+
+
+def audit_raw_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, schema match, NULL keys and repeated rows per raw table."""
+    return audits.audit_raw_load(_raw(spark, folder))
+
+
+def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sides of the fact and seller revenue invariants."""
+    raw = _raw(spark, folder)
+    star = models.star_schema(raw)
+    return audits.fact_reconciliation(star["fact_orders"], star["fact_order_items"],
+                                      star["dim_sellers"], raw.sellers, raw.items)
+
+
+# --- data quality ------------------------------------------------------------
+
+def _check_tables(raw: RawTables) -> dict[str, DataFrame]:
+    return {"raw_orders": raw.orders, "raw_order_items": raw.items,
+            **models.star_schema(raw)}
+
+
+def run_quality_checks(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The 37 checks on raw sources and star tables, one row per check."""
+    raw = _raw(spark, folder)
+    return quality.run_checks(spark, _check_tables(raw), as_of=as_of)
+
+
+def quality_gate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """One pass/fail row over the check results."""
+    return quality.quality_gate(run_quality_checks(spark, folder, as_of))
+
+
+def quality_failure_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Up to 100 offending rows per failing check."""
+    raw = _raw(spark, folder)
+    return quality.failure_report(spark, _check_tables(raw), as_of=as_of)
+
+
+# --- star tables ---------------------------------------------------------------
+
+def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension."""
+    return models.dim_customers(_raw(spark, folder).customers)
+
+
+def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension."""
+    raw = _raw(spark, folder)
+    return models.dim_products(raw.products, raw.translation)
+
+
+def build_dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The seller dimension."""
+    raw = _raw(spark, folder)
+    return models.dim_sellers(raw.sellers, raw.items)
+
+
+def build_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The item-grain fact."""
+    raw = _raw(spark, folder)
+    return models.fact_order_items(raw.orders, raw.items)
+
+
+def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-grain fact."""
+    raw = _raw(spark, folder)
+    return models.fact_orders(raw.orders, raw.items)
