@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from marketstar.functions.shipping import ship_with_tasks
@@ -28,7 +29,7 @@ def fold_text(value: str | None) -> str | None:
     return folded or None
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _fold_series(values: pd.Series) -> pd.Series:
     # Place names repeat heavily (one city can hold a large share of rows),
     # so fold each distinct value of the Arrow batch once.

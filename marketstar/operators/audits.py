@@ -57,15 +57,17 @@ def orphan_key_report(raw) -> DataFrame:
     ])
 
 
-# Key of each raw table; items are keyed by order id and item number together.
-RAW_KEYS = {
-    "raw_orders": F.col("order_id"),
-    "raw_order_items": F.concat(F.col("order_id"), F.lit("#"), F.col("order_item_id").cast("string")),
-    "raw_products": F.col("product_id"),
-    "raw_category_translation": F.col("string_field_0"),
-    "raw_customers": F.col("customer_id"),
-    "raw_sellers": F.col("seller_id"),
-}
+def raw_keys() -> dict[str, F.Column]:
+    """Key of each raw table; items are keyed by order id and item number together."""
+    return {
+        "raw_orders": F.col("order_id"),
+        "raw_order_items": F.concat(F.col("order_id"), F.lit("#"),
+                                    F.col("order_item_id").cast("string")),
+        "raw_products": F.col("product_id"),
+        "raw_category_translation": F.col("string_field_0"),
+        "raw_customers": F.col("customer_id"),
+        "raw_sellers": F.col("seller_id"),
+    }
 
 
 def duplicate_keys(df: DataFrame, key: F.Column, table_name: str) -> DataFrame:
@@ -87,7 +89,7 @@ def duplicate_keys(df: DataFrame, key: F.Column, table_name: str) -> DataFrame:
 
 
 def duplicate_key_report(raw) -> DataFrame:
-    return union_all([duplicate_keys(raw[name], key, name) for name, key in RAW_KEYS.items()])
+    return union_all([duplicate_keys(raw[name], key, name) for name, key in raw_keys().items()])
 
 
 def raw_column_profile(raw) -> DataFrame:

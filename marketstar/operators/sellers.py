@@ -100,7 +100,10 @@ def seller_capped_fetch(dim_sellers: DataFrame, cap: int = SELLER_FETCH_CAP) ->
 
 
 def top_sellers_by_revenue(dim_sellers: DataFrame, k: int = 30) -> DataFrame:
-    order = [F.col("seller_total_order_revenue").desc_nulls_last(), F.col("seller_id").asc_nulls_last()]
+    # Repeated seller rows tie on revenue and id; their other columns decide.
+    order = [F.col("seller_total_order_revenue").desc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in ("seller_id", "seller_zip_code_prefix",
+                                                   "seller_city", "seller_state")]]
     return top_k(dim_sellers, order, k)
 
 
@@ -183,11 +186,12 @@ SELLER_CITY_REVENUE_STATS_SQL = _describe_sql(SELLER_REVENUE_BY_CLEAN_CITY_SQL,
 
 TOP_SELLERS_BY_REVENUE_SQL = STAR_CTES_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY seller_total_order_revenue DESC NULLS LAST,
-                                seller_id ASC NULLS LAST) AS BIGINT) AS rank,
+                                seller_id ASC NULLS LAST, seller_zip_code_prefix ASC NULLS LAST,
+                                seller_city ASC NULLS LAST, seller_state ASC NULLS LAST) AS BIGINT) AS rank,
        seller_id, seller_zip_code_prefix, seller_city, seller_state,
        CAST(seller_total_order_revenue AS DOUBLE) AS seller_total_order_revenue
 FROM dim_sellers
-ORDER BY seller_total_order_revenue DESC NULLS LAST, seller_id ASC NULLS LAST LIMIT 30"""
+ORDER BY rank LIMIT 30"""
 
 SELLER_MONTHLY_REVENUE_SQL = STAR_CTES_SQL + """
 SELECT seller_id,
