@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.operators import audits, customers, models, orders, products, quality, sellers
+from marketstar.operators import (approx, audits, customers, models, orders, products,
+                                  quality, sellers)
 from marketstar.sources.raw import RawTables
 
 
@@ -305,3 +306,28 @@ def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order-grain fact."""
     raw = _raw(spark, folder)
     return models.fact_orders(raw.orders, raw.items)
+
+
+# --- estimates ---------------------------------------------------------------
+
+def approx_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct persons with orders per customer state."""
+    raw = _raw(spark, folder)
+    return approx.approx_customers_by_state(_fact_orders(raw), _customers(raw))
+
+
+def approx_monthly_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct persons with orders per purchase month."""
+    raw = _raw(spark, folder)
+    return approx.approx_monthly_distinct_buyers(_fact_orders(raw), _customers(raw))
+
+
+def approx_seller_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of seller lifetime revenue."""
+    return approx.approx_seller_revenue_quantiles(_dim_sellers(_raw(spark, folder)))
+
+
+def approx_top_cities_by_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer cities holding at least 1% of joined order rows."""
+    raw = _raw(spark, folder)
+    return approx.approx_top_cities_by_orders(_fact_orders(raw), _customers(raw))
