@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.operators import (approx, audits, customers, models, orders, products,
                                   quality, sellers)
+from marketstar.plans import star
+from marketstar.schemas import STAR_TABLES
 from marketstar.sources.raw import RawTables
+from marketstar.sources.store import TableStore
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -277,57 +280,57 @@ def quality_failure_report(spark: SparkSession, folder: str, as_of=None) -> Data
     return quality.failure_report(spark, _check_tables(raw), as_of=as_of)
 
 
-# --- star tables ---------------------------------------------------------------
+# --- published star tables -----------------------------------------------------
+
+def _store(spark: SparkSession) -> TableStore:
+    return TableStore.in_checkpoint_area(spark)
+
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension."""
-    return models.dim_customers(_raw(spark, folder).customers)
+    """Build the customer dimension and publish it, replacing the previous one."""
+    raw = _raw(spark, folder)
+    return _store(spark).write("dim_customers", models.dim_customers(raw.customers))
 
 
 def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension."""
+    """Build the product dimension and publish it."""
     raw = _raw(spark, folder)
-    return models.dim_products(raw.products, raw.translation)
+    return _store(spark).write("dim_products", models.dim_products(raw.products, raw.translation))
 
 
 def build_dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    """The seller dimension."""
+    """Build the seller dimension and publish it."""
     raw = _raw(spark, folder)
-    return models.dim_sellers(raw.sellers, raw.items)
+    return _store(spark).write("dim_sellers", models.dim_sellers(raw.sellers, raw.items))
 
 
 def build_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The item-grain fact."""
+    """Build the item-grain fact and publish it."""
     raw = _raw(spark, folder)
-    return models.fact_order_items(raw.orders, raw.items)
+    return _store(spark).write("fact_order_items", models.fact_order_items(raw.orders, raw.items))
 
 
 def build_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The order-grain fact."""
+    """Build the order-grain fact and publish it."""
     raw = _raw(spark, folder)
-    return models.fact_orders(raw.orders, raw.items)
+    return _store(spark).write("fact_orders", models.fact_orders(raw.orders, raw.items))
 
 
-# --- estimates ---------------------------------------------------------------
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the five tables, check them, publish only on a passing gate."""
+    build = star.build_star_schema(_raw(spark, folder), _store(spark))
+    return build.summary(spark)
 
-def approx_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct persons with orders per customer state."""
-    raw = _raw(spark, folder)
-    return approx.approx_customers_by_state(_fact_orders(raw), _customers(raw))
 
+def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a refresh after staging three tables, rerun it, report published row counts.
 
-def approx_monthly_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct persons with orders per purchase month."""
-    raw = _raw(spark, folder)
-    return approx.approx_monthly_distinct_buyers(_fact_orders(raw), _customers(raw))
-
-
-def approx_seller_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate quantiles of seller lifetime revenue."""
-    return approx.approx_seller_revenue_quantiles(_dim_sellers(_raw(spark, folder)))
-
-
-def approx_top_cities_by_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer cities holding at least 1% of joined order rows."""
-    raw = _raw(spark, folder)
-    return approx.approx_top_cities_by_orders(_fact_orders(raw), _customers(raw))
+    The refresh runs in publish-then-check order so that the rerun's tables
+    are published whatever the checks find; the counts are read back from
+    the published tables.
+    """
+    store = _store(spark)
+    star.rerun_after_stop(_raw(spark, folder), store, stop_at="stage:fact_order_items",
+                          publish_first=True)
+    rows = [(name, store.read(name).count()) for name in STAR_TABLES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
