@@ -14,6 +14,8 @@ from marketstar.operators import (approx, audits, customers, models, orders, pro
                                   quality, sellers)
 from marketstar.plans import star
 from marketstar.schemas import STAR_TABLES
+from marketstar.session import checkpoint_root
+from marketstar.sources import landing, loaders
 from marketstar.sources.raw import RawTables
 from marketstar.sources.store import TableStore
 
@@ -334,3 +336,73 @@ def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
                           publish_first=True)
     rows = [(name, store.read(name).count()) for name in STAR_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# --- ingest --------------------------------------------------------------------
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return _raw(spark, folder).landed_files
+
+
+def extract_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Expand every zip of the landing area and land its top-level CSV members."""
+    members = landing.extract_archives(_landed(spark, folder))
+    target = f"{checkpoint_root(spark)}/landing/archive_members"
+    landing.land_members(members, target)
+    return (landing.read_landed_members(spark, target)
+            .select("archive", "member", "bytes", "content"))
+
+
+def discover_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files directly inside every export drop folder, with their table names."""
+    landed = _landed(spark, folder)
+    return landing.discover_landed_csv(landed, landing.drop_folders(landed))
+
+
+def _load(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    parsed = loaders.load_export(_landed(spark, folder), table)
+    store = TableStore.in_checkpoint_area(spark, "raw")
+    return store.write(table, parsed.rows)
+
+
+def load_raw_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed order exports into raw order rows and publish raw_orders."""
+    return _load(spark, folder, "raw_orders")
+
+
+def load_raw_order_items_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed item exports into raw item rows and publish raw_order_items."""
+    return _load(spark, folder, "raw_order_items")
+
+
+def load_raw_customers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed customer exports into raw customer rows and publish raw_customers."""
+    return _load(spark, folder, "raw_customers")
+
+
+def load_category_translation_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed translation files by position and publish raw_category_translation."""
+    return _load(spark, folder, "raw_category_translation")
+
+
+def quarantine_bad_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every malformed record of the landed exports, written to the quarantine table."""
+    store = TableStore.in_checkpoint_area(spark, "raw")
+    return store.write("quarantine", loaders.quarantine(_landed(spark, folder)))
+
+
+def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each drop folder's CSVs into their own tables; one result row per file."""
+    landed = _landed(spark, folder)
+    store = TableStore.in_checkpoint_area(spark, "landing_tables")
+    reports = [loaders.load_folder(landed, drop, store) for drop in landing.drop_folders(landed)]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Item export files read with names from the header and inferred types."""
+    files = landing.export_files(_landed(spark, folder), "market_order_items.csv")
+    return loaders.infer_csv(files)
