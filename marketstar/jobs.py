@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.operators import (approx, audits, customers, models, orders, products,
-                                  quality, sellers)
-from marketstar.plans import star
+from marketstar.operators import (approx, audits, customers, listing, models, orders,
+                                  products, quality, sellers)
+from marketstar.plans import incremental, reports, star
 from marketstar.schemas import STAR_TABLES
 from marketstar.session import checkpoint_root
 from marketstar.sources import landing, loaders
 from marketstar.sources.raw import RawTables
-from marketstar.sources.store import TableStore
+from marketstar.sources.store import TableStore, new_version
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -406,3 +406,37 @@ def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Item export files read with names from the header and inferred types."""
     files = landing.export_files(_landed(spark, folder), "market_order_items.csv")
     return loaders.infer_csv(files)
+
+
+# --- listings and written reports ------------------------------------------------
+
+def order_item_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's product and seller ids as arrays and a joined string."""
+    return listing.order_item_lists(_raw(spark, folder).items)
+
+
+def table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """A five-row preview of the raw seller table."""
+    return listing.table_preview(_raw(spark, folder).sellers)
+
+
+def export_customer_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the state and top-30 city reports as CSV files and read them back."""
+    out_dir = f"{checkpoint_root(spark)}/reports"
+    paths = reports.export_customer_reports(orders_by_customer_state(spark, folder),
+                                            top_customer_cities(spark, folder), out_dir)
+    return reports.read_customer_reports(spark, paths)
+
+
+def incremental_fact_orders(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Merge the raw tables in row-order batches into fact_orders; re-merging is a no-op."""
+    raw = _raw(spark, folder)
+    state = incremental.IncrementalFactOrders(
+        spark, f"{checkpoint_root(spark)}/incremental/{new_version()}")
+    order_batches = incremental.row_order_batches(raw.orders, batches)
+    item_batches = incremental.row_order_batches(raw.items, batches)
+    for batch_id, (o, i) in enumerate(zip(order_batches, item_batches), start=1):
+        state.merge(batch_id, o, i)
+    # A restart that replays the last batch must not count it twice.
+    state.merge(batches, order_batches[-1], item_batches[-1])
+    return state.fact_orders()

@@ -126,7 +126,20 @@ def fact_orders(orders: DataFrame, items: DataFrame, exact: bool = False) -> Dat
     The item side is aggregated first, so the join sees one row per order id
     on that side and reuses its hash partitioning.
     """
-    totals = order_item_totals(items)
+    return fact_orders_from_totals(orders, order_item_totals(items), exact)
+
+
+def merge_item_totals(totals: DataFrame) -> DataFrame:
+    """Combine partial per-order totals (e.g. old state and a new batch) into one row per order."""
+    return (totals.groupBy("order_id")
+            .agg(F.sum("num_items").alias("num_items"),
+                 F.sum("total_order_revenue").alias("total_order_revenue"),
+                 F.sum("total_freight_cost").alias("total_freight_cost"),
+                 F.sum("_priced_items").alias("_priced_items")))
+
+
+def fact_orders_from_totals(orders: DataFrame, totals: DataFrame, exact: bool = False) -> DataFrame:
+    """Join order rows to per-order item totals (see :func:`order_item_totals`)."""
     o = orders.select("order_id", "customer_id", "order_status",
                       "order_purchase_timestamp", "order_delivered_customer_date",
                       "order_estimated_delivery_date")
