@@ -18,6 +18,8 @@ from marketstar.session import checkpoint_root
 from marketstar.sources import landing, loaders
 from marketstar.sources.raw import RawTables
 from marketstar.sources.store import TableStore, new_version
+from marketstar.streaming import landing as stream_landing
+from marketstar.streaming import reports as stream_reports
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -440,3 +442,60 @@ def incremental_fact_orders(spark: SparkSession, folder: str, batches: int = 3)
     # A restart that replays the last batch must not count it twice.
     state.merge(batches, order_batches[-1], item_batches[-1])
     return state.fact_orders()
+
+
+# --- streams ---------------------------------------------------------------------
+
+def _stream_work(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/streams/{name}/{new_version()}"
+
+
+def _twice(run):
+    """Run a stream to the end of its input, then start it again as after a restart."""
+    run()
+    return run()
+
+
+def stream_order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running rows and distinct orders per status over the raw order stream."""
+    work = _stream_work(spark, "order_status_counts")
+    return _twice(lambda: stream_reports.stream_order_status_counts(
+        stream_reports.stream_sources(spark, folder)[0], work))
+
+
+def stream_seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Running item count and revenue per seller over the raw item stream."""
+    work = _stream_work(spark, "seller_revenue")
+    return _twice(lambda: stream_reports.stream_seller_revenue(
+        stream_reports.stream_sources(spark, folder)[1], work))
+
+
+def stream_dedupe_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The first raw order row seen for each order id."""
+    work = _stream_work(spark, "dedupe_orders")
+    return _twice(lambda: stream_reports.stream_dedupe_orders(
+        stream_reports.stream_sources(spark, folder)[0], work))
+
+
+def stream_hourly_orders_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per purchase hour, dropping rows more than two days late."""
+    work = _stream_work(spark, "hourly_orders")
+    return _twice(lambda: stream_reports.stream_hourly_orders(
+        stream_reports.stream_sources(spark, folder)[0], work))
+
+
+def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue maintained from the order and item streams."""
+    work = _stream_work(spark, "monthly_revenue")
+    return _twice(lambda: stream_reports.stream_monthly_revenue(
+        *stream_reports.stream_sources(spark, folder), work))
+
+
+def stream_load_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load landed files as a stream into raw tables; one result row per file."""
+    work = _stream_work(spark, "load_landed")
+    landed = (spark.readStream.schema(_landed(spark, folder).schema)
+              .option("pathGlobFilter", "landed_files.parquet").parquet(folder))
+    stream_landing.stream_load_landed(landed, work)
+    loader = stream_landing.stream_load_landed(landed, work)
+    return loader.results(spark)

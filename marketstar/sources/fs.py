@@ -80,3 +80,8 @@ def files_under(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p)
                   if s.isFile() and str(s.getPath().getName()).endswith(suffix))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
