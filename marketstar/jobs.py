@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.operators import (approx, audits, customers, listing, models, orders,
                                   products, quality, sellers)
-from marketstar.plans import incremental, reports, star
+from marketstar.plans import incremental, refresh, reports, star
 from marketstar.schemas import STAR_TABLES
 from marketstar.session import checkpoint_root
 from marketstar.sources import landing, loaders
@@ -499,3 +499,9 @@ def stream_load_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
     stream_landing.stream_load_landed(landed, work)
     loader = stream_landing.stream_load_landed(landed, work)
     return loader.results(spark)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Expand, load, build, check, publish and report in one run; one row per step."""
+    store = TableStore.in_checkpoint_area(spark, f"refresh/{new_version()}")
+    return refresh.full_refresh(spark, _landed(spark, folder), store, raw=_raw(spark, folder))
