@@ -243,13 +243,13 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Position, type and non-NULL count of every raw column."""
-    return audits.raw_column_profile(_raw(spark, folder))
+    """Position, type and non-NULL count of every raw column, as stored."""
+    return audits.raw_column_profile(RawTables(spark, folder, declared=False))
 
 
 def audit_raw_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count, schema match, NULL keys and repeated rows per raw table."""
-    return audits.audit_raw_load(_raw(spark, folder))
+    """Row count, stored-schema match, NULL keys and repeated rows per raw table."""
+    return audits.audit_raw_load(RawTables(spark, folder, declared=False))
 
 
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,13 +346,21 @@ def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return _raw(spark, folder).landed_files
 
 
+def _land_archives(spark: SparkSession, landed: DataFrame, run: str) -> DataFrame:
+    """Expand the archives once and keep their members as landed files of this run."""
+    target = f"{run}/archive_members"
+    landing.land_members(landing.extract_archives(landed), target)
+    return landing.read_landed_members(spark, target)
+
+
+def _ingest_run(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/ingest/{new_version()}"
+
+
 def extract_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Expand every zip of the landing area and land its top-level CSV members."""
-    members = landing.extract_archives(_landed(spark, folder))
-    target = f"{checkpoint_root(spark)}/landing/archive_members"
-    landing.land_members(members, target)
-    return (landing.read_landed_members(spark, target)
-            .select("archive", "member", "bytes", "content"))
+    members = _land_archives(spark, _landed(spark, folder), _ingest_run(spark))
+    return members.select("archive", "member", "bytes", "content")
 
 
 def discover_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,7 +370,10 @@ def discover_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    parsed = loaders.load_export(_landed(spark, folder), table)
+    run = _ingest_run(spark)
+    landed = _landed(spark, folder)
+    members = _land_archives(spark, landed, run)
+    parsed = loaders.load_export(landed, table, members=members, stage_path=f"{run}/parsed/{table}")
     store = TableStore.in_checkpoint_area(spark, "raw")
     return store.write(table, parsed.rows)
 
@@ -389,15 +400,20 @@ def load_category_translation_csv(spark: SparkSession, folder: str) -> DataFrame
 
 def quarantine_bad_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every malformed record of the landed exports, written to the quarantine table."""
-    store = TableStore.in_checkpoint_area(spark, "raw")
-    return store.write("quarantine", loaders.quarantine(_landed(spark, folder)))
+    run = _ingest_run(spark)
+    landed = _landed(spark, folder)
+    members = _land_archives(spark, landed, run)
+    bad = loaders.quarantine(landed, members, stage_root=f"{run}/parsed")
+    return TableStore.in_checkpoint_area(spark, "raw").write("quarantine", bad)
 
 
 def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Load each drop folder's CSVs into their own tables; one result row per file."""
     landed = _landed(spark, folder)
     store = TableStore.in_checkpoint_area(spark, "landing_tables")
-    reports = [loaders.load_folder(landed, drop, store) for drop in landing.drop_folders(landed)]
+    run = _ingest_run(spark)
+    reports = [loaders.load_folder(landed, drop, store, stage_root=f"{run}/{i}")
+               for i, drop in enumerate(landing.drop_folders(landed))]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

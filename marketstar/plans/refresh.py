@@ -42,7 +42,8 @@ def full_refresh(spark: SparkSession, landed: DataFrame, store: TableStore,
     loaded: dict[str, DataFrame] = {}
     quarantined = None
     for export in loaders.EXPORTS:
-        parsed = loaders.load_export(landed, export.table, members=landed_members)
+        parsed = loaders.load_export(landed, export.table, members=landed_members,
+                                     stage_path=f"{store.root}/_parsed/{version}/{export.table}")
         store.stage(export.table, parsed.rows, version)
         store.publish(export.table, version)
         loaded[export.table] = store.read(export.table).drop("source")

@@ -10,8 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketstar.schemas import LANDED_FILES, RAW_SCHEMAS
 from marketstar.session import use_utc
 
+# Known tables are read with their declared schema, which skips reading
+# Parquet footers to discover it; audits read the stored schema instead.
+DECLARED_SCHEMAS = {**RAW_SCHEMAS, "landed_files": LANDED_FILES}
+
 RAW_TABLE_NAMES = ("raw_orders", "raw_order_items", "raw_products",
                    "raw_category_translation", "raw_customers", "raw_sellers")
 
@@ -20,9 +25,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan one table of a folder by its logical name."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, declared: bool = True) -> DataFrame:
+    """Scan one table of a folder by its logical name.
+
+    With ``declared`` a known table is read with its declared schema; a file
+    whose columns do not convert to it fails the scan loudly.
+    """
+    reader = spark.read
+    if declared and name in DECLARED_SCHEMAS:
+        reader = reader.schema(DECLARED_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 class RawTables:
@@ -44,10 +56,11 @@ class RawTables:
     }
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 tables: dict[str, DataFrame] | None = None):
+                 tables: dict[str, DataFrame] | None = None, declared: bool = True):
         use_utc(spark)
         self.spark = spark
         self.folder = folder
+        self.declared = declared
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -55,7 +68,7 @@ class RawTables:
         if name not in self._tables:
             if self.folder is None:
                 raise KeyError(f"table {name} was not supplied")
-            self._tables[name] = read_table(self.spark, self.folder, name)
+            self._tables[name] = read_table(self.spark, self.folder, name, self.declared)
         return self._tables[name]
 
     def __getattr__(self, alias: str) -> DataFrame:
@@ -68,4 +81,4 @@ class RawTables:
         merged = dict(self._tables)
         for alias, df in tables.items():
             merged[self._ALIASES.get(alias, alias)] = df
-        return RawTables(self.spark, self.folder, merged)
+        return RawTables(self.spark, self.folder, merged, self.declared)
