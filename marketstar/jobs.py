@@ -8,6 +8,7 @@ write it.  Money stays exact inside the plan (``exact=True`` models).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.operators import (approx, audits, customers, listing, models, orders,
@@ -262,15 +263,35 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- data quality ------------------------------------------------------------
 
-def _check_tables(raw: RawTables) -> dict[str, DataFrame]:
-    return {"raw_orders": raw.orders, "raw_order_items": raw.items,
-            **models.star_schema(raw)}
+class _CheckedTables:
+    """Raw sources plus the five star tables, each computed once for all checks.
+
+    The star tables are persisted (memory, spilling to disk) while the
+    checks run, because several checks read each of them; a lost executor
+    only recomputes its share from lineage.  The result is small (one row per
+    check, or at most ``limit`` rows per check), so it is materialised before
+    the cache is released.
+    """
+
+    def __init__(self, spark: SparkSession, raw: RawTables):
+        self.spark = spark
+        self.star = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
+                     for name, df in models.star_schema(raw).items()}
+        self.tables = {"raw_orders": raw.orders, "raw_order_items": raw.items, **self.star}
+
+    def materialise(self, result: DataFrame) -> DataFrame:
+        try:
+            rows = result.collect()
+        finally:
+            for df in self.star.values():
+                df.unpersist()
+        return self.spark.createDataFrame(rows, result.schema)
 
 
 def run_quality_checks(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The 37 checks on raw sources and star tables, one row per check."""
-    raw = _raw(spark, folder)
-    return quality.run_checks(spark, _check_tables(raw), as_of=as_of)
+    checked = _CheckedTables(spark, _raw(spark, folder))
+    return checked.materialise(quality.run_checks(spark, checked.tables, as_of=as_of))
 
 
 def quality_gate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -280,8 +301,8 @@ def quality_gate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 def quality_failure_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Up to 100 offending rows per failing check."""
-    raw = _raw(spark, folder)
-    return quality.failure_report(spark, _check_tables(raw), as_of=as_of)
+    checked = _CheckedTables(spark, _raw(spark, folder))
+    return checked.materialise(quality.failure_report(spark, checked.tables, as_of=as_of))
 
 
 # --- estimates ---------------------------------------------------------------
