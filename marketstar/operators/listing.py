@@ -24,8 +24,8 @@ def table_preview(df: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 ORDER_ITEM_LISTS_SQL = """
 SELECT order_id,
-       list_sort(list(product_id) FILTER (WHERE product_id IS NOT NULL)) AS product_ids,
-       list_sort(list(seller_id) FILTER (WHERE seller_id IS NOT NULL)) AS seller_ids,
+       coalesce(list_sort(list(product_id) FILTER (WHERE product_id IS NOT NULL)), []::VARCHAR[]) AS product_ids,
+       coalesce(list_sort(list(seller_id) FILTER (WHERE seller_id IS NOT NULL)), []::VARCHAR[]) AS seller_ids,
        coalesce(array_to_string(list_sort(list(product_id) FILTER (WHERE product_id IS NOT NULL)), ','), '')
          AS product_id_list
 FROM raw_order_items WHERE order_id IS NOT NULL GROUP BY order_id"""

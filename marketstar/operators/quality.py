@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketstar.operators.models import STAR_CTES_SQL
 from marketstar.schemas import ACCEPTED_ORDER_STATUSES
 
 ROW_RULES = ("not_null", "between", "accepted_range", "accepted_values", "length_between")
@@ -43,6 +44,7 @@ class Check:
     parent_column: str | None = None
     severity: str = "error"
     as_of_max: bool = field(default=False, compare=False)
+    bound_type: str | None = None
 
     def violation(self, as_of: Column | None = None) -> Column:
         """Predicate that is true on a failing row (row rules only)."""
@@ -50,7 +52,8 @@ class Check:
         if self.rule == "not_null":
             return c.isNull()
         if self.rule in ("between", "accepted_range"):
-            return c.isNotNull() & ~_in_range(c, self.min, self._max(as_of), self.strictly)
+            lo = None if self.min is None else _lit(self.min, self.bound_type)
+            return c.isNotNull() & ~_in_range(c, lo, self._max(as_of), self.strictly)
         if self.rule == "accepted_values":
             return c.isNotNull() & ~c.isin(*self.values)
         if self.rule == "length_between":
@@ -63,8 +66,9 @@ class Check:
         return self.max
 
 
-def _lit(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)
+def _lit(v, cast: str | None = None) -> Column:
+    col = v if isinstance(v, Column) else F.lit(v)
+    return col.cast(cast) if cast else col
 
 
 def _in_range(c: Column, lo, hi, strictly: bool) -> Column:
@@ -115,7 +119,7 @@ EARLIEST_PURCHASE = "2015-01-01 00:00:00"
 def default_suite() -> list[Check]:
     """The 37 checks on the raw sources and the star tables."""
     purchase = Check("fact_orders", "order_purchase_timestamp", "between",
-                     min=F.lit(EARLIEST_PURCHASE).cast("timestamp"), as_of_max=True)
+                     min=EARLIEST_PURCHASE, bound_type="timestamp", as_of_max=True)
     return [
         unique("raw_orders", "order_id"), not_null("raw_orders", "order_id"),
         not_null("raw_orders", "customer_id"), not_null("raw_orders", "order_purchase_timestamp"),
@@ -311,3 +315,57 @@ def failure_report(spark: SparkSession, tables: Mapping[str, DataFrame],
         F.col("offending_key").asc_nulls_first(), F.col("row_json").asc_nulls_first())
     kept = offences.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= limit)
     return kept.select(*REPORT_COLUMNS)
+
+
+def _sql_count(table: str, predicate: str) -> str:
+    return f"(SELECT count(*) FROM {table} WHERE {predicate})"
+
+
+def _check_sql(c: Check) -> str:
+    col = c.column
+    if c.rule == "not_null":
+        failures = _sql_count(c.table, f"{col} IS NULL")
+    elif c.rule == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {col} FROM {c.table} WHERE {col} IS NOT NULL "
+                    f"GROUP BY {col} HAVING count(*) > 1))")
+    elif c.rule in ("between", "accepted_range"):
+        lo = f"TIMESTAMPTZ '{c.min}+00'" if c.bound_type == "timestamp" else c.min
+        hi = "now()" if c.as_of_max else c.max
+        ok = []
+        if lo is not None:
+            ok.append(f"{col} {'>' if c.strictly else '>='} {lo}")
+        if hi is not None:
+            ok.append(f"{col} {'<' if c.strictly else '<='} {hi}")
+        failures = _sql_count(c.table, f"{col} IS NOT NULL AND NOT ({' AND '.join(ok)})")
+    elif c.rule == "accepted_values":
+        values = ", ".join(f"'{v}'" for v in c.values)
+        failures = _sql_count(c.table, f"{col} IS NOT NULL AND {col} NOT IN ({values})")
+    elif c.rule == "length_between":
+        failures = _sql_count(c.table, f"{col} IS NOT NULL AND NOT (length({col}) BETWEEN {c.min} AND {c.max})")
+    elif c.rule == "of_type":
+        failures = (f"(SELECT CASE WHEN max(typeof({col})) = 'VARCHAR' OR count(*) = 0 "
+                    f"THEN 0 ELSE 1 END FROM {c.table})")
+    elif c.rule == "relationships":
+        failures = (f"(SELECT count(*) FROM {c.table} t WHERE t.{col} IS NOT NULL AND NOT EXISTS "
+                    f"(SELECT 1 FROM {c.parent} p WHERE p.{c.parent_column} = t.{col}))")
+    else:
+        raise ValueError(c.rule)
+    return (f"SELECT '{c.table}' AS table_name, '{col}' AS column_name, '{c.rule}' AS check_name, "
+            f"'{c.severity}' AS severity, CAST({failures} AS BIGINT) AS failures")
+
+
+def suite_sql(tables_sql: str, suite: Sequence[Check] | None = None) -> str:
+    """SQL computing the check results, given common table expressions for the star tables."""
+    suite = list(default_suite() if suite is None else suite)
+    body = "\nUNION ALL\n".join(_check_sql(c) for c in suite)
+    return f"{tables_sql}, results AS ({body})\nSELECT *, failures = 0 AS passed FROM results"
+
+
+# SQL twins of the default suite over the raw tables (purchase times bounded by now()).
+RUN_QUALITY_CHECKS_SQL = suite_sql(STAR_CTES_SQL.rstrip())
+
+QUALITY_GATE_SQL = (
+    "SELECT count(*) FILTER (WHERE severity = 'error' AND failures > 0) = 0 AS passed, "
+    "CAST(count(*) FILTER (WHERE severity = 'error' AND failures > 0) AS BIGINT) AS failed_checks, "
+    "CAST(coalesce(sum(failures) FILTER (WHERE severity = 'error' AND failures > 0), 0) AS BIGINT) "
+    f"AS failed_rows FROM ({RUN_QUALITY_CHECKS_SQL})")

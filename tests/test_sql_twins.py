@@ -3,7 +3,7 @@
 import pytest
 
 from marketstar import jobs
-from marketstar.operators import audits, customers, models, orders, products, sellers
+from marketstar.operators import audits, customers, listing, models, orders, products, quality, sellers
 from tests.conftest import assert_same_rows, duck_over
 
 CASES = [
@@ -46,6 +46,9 @@ CASES = [
     (jobs.orphan_key_report, audits.ORPHAN_KEY_REPORT_SQL),
     (jobs.duplicate_key_report, audits.DUPLICATE_KEY_REPORT_SQL),
     (jobs.audit_raw_load, audits.AUDIT_RAW_LOAD_SQL),
+    (jobs.order_item_lists, listing.ORDER_ITEM_LISTS_SQL),
+    (jobs.run_quality_checks, quality.RUN_QUALITY_CHECKS_SQL),
+    (jobs.quality_gate, quality.QUALITY_GATE_SQL),
 ]
 
 
