@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 QUARTILES = (0.25, 0.5, 0.75)
 STAT_COLUMNS = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
@@ -28,33 +29,65 @@ def _qname(q: float) -> str:
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL keys match each other (NULL is a group).
+
+    The right side's keys are renamed first, so joining a frame with one
+    derived from it stays unambiguous.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)],
+                           *[F.col(c) for c in right.columns if c not in keys])
     cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_rk{i}"))
         cond = c if cond is None else cond & c
-    joined = left.join(right, cond, "inner")
-    return joined.select(*[left[k] for k in keys],
-                         *[left[c] for c in left.columns if c not in keys],
-                         *[right[c] for c in right.columns if c not in keys])
+    joined = left.join(renamed, cond, "inner")
+    return joined.drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
 def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str] = (),
-                    quantiles: Sequence[float] = QUARTILES) -> DataFrame:
+                    quantiles: Sequence[float] = QUARTILES, buckets: int = 64) -> DataFrame:
     """Interpolated quantiles of non-NULL ``value`` per ``keys``.
 
     Returns one row per key combination with a column per quantile, named
-    ``p25``, ``p50``... (``p90``, ``p99`` and so on).
+    ``p25``, ``p50``... (``p90``, ``p99`` and so on).  The result is exact.
+
+    No group is ranked in one place: values are compressed to distinct
+    (group, value, count) pairs, each group's distinct values are cut into
+    ``buckets`` ranges at approximate quantiles, ranges are counted, and only
+    the few ranges holding a wanted rank are ranked exactly, each in its own
+    window partition.
     """
     keys = list(keys)
     pairs = (df.select(*keys, F.col(value).alias("_v"))
              .filter(F.col("_v").isNotNull())
              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    ordered = Window.partitionBy(*keys).orderBy("_v")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (pairs
-              .withColumn("_hi", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    # Each pair covers 0-based ranks [_hi - _c, _hi - 1].
+    synthetic = not keys
+    if synthetic:
+        pairs = pairs.withColumn("_all", F.lit(0))
+        keys = ["_all"]
+    splits = [i / buckets for i in range(1, buckets)]
+    cuts = pairs.groupBy(*keys).agg(
+        F.percentile_approx("_v", splits, 10 * buckets).alias("_cuts"))
+    bucketed = _null_safe_join(pairs, cuts, keys).select(
+        *keys, "_v", "_c", F.size(F.filter("_cuts", lambda x: x < F.col("_v"))).alias("_b"))
+
+    # Ranks covered by each range: [_blo, _blo + _bc - 1]; n values per group.
+    per_range = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = (per_range
+                 .withColumn("_blo", F.coalesce(F.sum("_bc").over(running), F.lit(0)))
+                 .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*keys))))
+    wanted = F.lit(False)
+    for q in quantiles:
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
+        for k in (F.floor(pos), F.least(F.floor(pos) + 1, F.col("_n") - 1)):
+            wanted = wanted | ((F.col("_blo") <= k) & (k < F.col("_blo") + F.col("_bc")))
+    targets = per_range.filter(wanted).select(*keys, "_b", "_blo", "_n")
+
+    candidates = _null_safe_join(bucketed, targets, keys + ["_b"])
+    within = (Window.partitionBy(*keys, "_b").orderBy("_v")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = candidates.withColumn("_hi", F.col("_blo") + F.sum("_c").over(within))
     lo = F.col("_hi") - F.col("_c")
     hi = F.col("_hi") - 1
     aggs: list[Column] = []
@@ -66,7 +99,7 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str] = (),
         aggs.append(F.max(F.when((lo <= k1) & (k1 <= hi), F.col("_v"))).alias(f"_b{i}"))
         aggs.append(F.max(pos - k).alias(f"_f{i}"))
     picked = ranked.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys]
+    out = [] if synthetic else [F.col(k) for k in keys]
     for i, q in enumerate(quantiles):
         a = F.col(f"_a{i}").cast("double")
         b = F.col(f"_b{i}").cast("double")
@@ -75,6 +108,18 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str] = (),
     return picked.select(*out)
 
 
+def _common_type(df: DataFrame, columns: Sequence[str]) -> str:
+    """Exact decimal for integer and decimal columns (sums stay exact), else double."""
+    scale = 0
+    for c in columns:
+        t = df.schema[c].dataType
+        if isinstance(t, T.DecimalType):
+            scale = max(scale, t.scale)
+        elif not isinstance(t, T.IntegralType):
+            return "double"
+    return f"decimal(38,{scale})"
+
+
 def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
              name_column: str | None = "column_name") -> DataFrame:
     """Eight statistics per numeric column (and per group of ``keys``).
@@ -84,14 +129,15 @@ def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
     with a single column to omit it.
     """
     keys = list(keys)
+    common = _common_type(df, columns)
     if name_column is None:
         if len(columns) != 1:
             raise ValueError("name_column=None needs exactly one column")
-        long = df.select(*keys, F.col(columns[0]).cast("decimal(38,2)").alias("_value"))
+        long = df.select(*keys, F.col(columns[0]).cast(common).alias("_value"))
         group = keys
     else:
         stacked = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("name"), F.col(c).cast("decimal(38,2)").alias("value"))
+            F.struct(F.lit(c).alias("name"), F.col(c).cast(common).alias("value"))
             for c in columns]))
         long = (df.select(*keys, stacked.alias("_s"))
                 .select(*keys, F.col("_s.name").alias(name_column),
