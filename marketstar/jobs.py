@@ -567,3 +567,23 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Expand, load, build, check, publish and report in one run; one row per step."""
     store = TableStore.in_checkpoint_area(spark, f"refresh/{new_version()}")
     return refresh.full_refresh(spark, _landed(spark, folder), store, raw=_raw(spark, folder))
+
+
+# --- further reports -------------------------------------------------------------
+
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, late share and median delivery minutes per seller."""
+    raw = _raw(spark, folder)
+    return sellers.seller_delivery_performance(_fact_orders(raw), raw.items)
+
+
+def freight_share_by_customer_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, freight and freight share per customer state."""
+    raw = _raw(spark, folder)
+    return customers.freight_share_by_customer_state(_fact_orders(raw), _customers(raw))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons per first-purchase month cohort still buying N months later."""
+    raw = _raw(spark, folder)
+    return customers.customer_cohort_retention(_fact_orders(raw), _customers(raw))

@@ -194,3 +194,59 @@ SELECT nullif(regexp_replace(lower(strip_accents(c.customer_city)), '^\\s+|\\s+$
        CAST(sum(f.total_order_revenue) AS DOUBLE) AS total_revenue,
        CAST(count(DISTINCT c.customer_city) AS BIGINT) AS variants
 FROM {_JOINED} GROUP BY 1"""
+
+
+def freight_share_by_customer_state(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Item revenue, freight and freight as a share of revenue per customer state."""
+    joined = orders_with_customers(fact_orders, dim_customers, "customer_state")
+    g = (joined.groupBy("customer_state")
+         .agg(F.sum("total_order_revenue").alias("_rev"), F.sum("total_freight_cost").alias("_freight")))
+    share = F.when(F.col("_rev") != 0, F.col("_freight").cast("double") / F.col("_rev").cast("double"))
+    return g.select("customer_state", F.col("_rev").cast("double").alias("revenue"),
+                    F.col("_freight").cast("double").alias("freight"), share.alias("freight_share"))
+
+
+def customer_cohort_retention(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Persons by month of first purchase, and how many buy again N months later.
+
+    A person (customer_unique_id) belongs to the cohort of the UTC month of
+    their first purchase; ``months_since`` 0 is that month.  Orders without a
+    purchase time are ignored.
+    """
+    joined = orders_with_customers(fact_orders, dim_customers, "customer_unique_id")
+    active = (joined.filter(F.col("order_purchase_timestamp").isNotNull()
+                            & F.col("customer_unique_id").isNotNull())
+              .select("customer_unique_id", month_start("order_purchase_timestamp").alias("month"))
+              .distinct())
+    first = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    spans = active.join(first, "customer_unique_id", "inner").withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("int"))
+    counts = spans.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).cast("bigint").alias("persons"))
+    sizes = counts.filter(F.col("months_since") == 0).select(
+        "cohort_month", F.col("persons").alias("cohort_size"))
+    out = counts.join(sizes, "cohort_month", "inner")
+    return out.select("cohort_month", "months_since", "persons", "cohort_size",
+                      (F.col("persons") / F.col("cohort_size")).alias("retention"))
+
+
+FREIGHT_SHARE_BY_CUSTOMER_STATE_SQL = STAR_CTES_SQL + f"""
+SELECT c.customer_state, CAST(sum(f.total_order_revenue) AS DOUBLE) AS revenue,
+       CAST(sum(f.total_freight_cost) AS DOUBLE) AS freight,
+       CASE WHEN sum(f.total_order_revenue) = 0 THEN NULL
+            ELSE CAST(sum(f.total_freight_cost) AS DOUBLE) / CAST(sum(f.total_order_revenue) AS DOUBLE)
+       END AS freight_share
+FROM {_JOINED} GROUP BY c.customer_state"""
+
+CUSTOMER_COHORT_RETENTION_SQL = STAR_CTES_SQL + f""",
+active AS (SELECT DISTINCT c.customer_unique_id,
+                  CAST(date_trunc('month', f.order_purchase_timestamp AT TIME ZONE 'UTC') AS DATE) AS month
+           FROM {_JOINED}
+           WHERE f.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL),
+first AS (SELECT customer_unique_id, min(month) AS cohort_month FROM active GROUP BY 1),
+counts AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since,
+                  CAST(count(*) AS BIGINT) AS persons
+           FROM active a JOIN first f USING (customer_unique_id) GROUP BY 1, 2)
+SELECT c.cohort_month, c.months_since, c.persons, s.persons AS cohort_size,
+       CAST(c.persons AS DOUBLE) / s.persons AS retention
+FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0"""

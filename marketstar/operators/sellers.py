@@ -218,3 +218,47 @@ SELECT * FROM (VALUES
   ('seller_total_order_revenue', 5, 'double', (SELECT count(seller_total_order_revenue) FROM dim_sellers))
 ) v(column_name, position, data_type, non_null),
 (SELECT CAST(count(*) AS BIGINT) AS rows FROM dim_sellers) r"""
+
+
+def seller_delivery_performance(fact_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Delivery service per seller: delivered orders, late share and median minutes.
+
+    Orders count for a seller when one of its item rows names the order and
+    the order row has both a delivery and an estimated date (status is not
+    filtered).  The item side is reduced to distinct (order, seller) pairs
+    before the join, so a seller's repeated items do not multiply its orders.
+    """
+    from marketstar.functions.stats import exact_quantiles
+    pairs = (items.select("order_id", "seller_id")
+             .filter(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
+             .distinct())
+    delivered = (fact_orders
+                 .filter(F.col("order_delivered_customer_date").isNotNull()
+                         & F.col("order_estimated_delivery_date").isNotNull())
+                 .select("order_id", "delivery_time_minutes",
+                         (F.col("order_delivered_customer_date")
+                          > F.col("order_estimated_delivery_date")).alias("_late")))
+    joined = delivered.join(pairs, "order_id", "inner")
+    counts = (joined.groupBy("seller_id")
+              .agg(F.count_distinct("order_id").cast("bigint").alias("delivered_orders"),
+                   F.count_distinct(F.when(F.col("_late"), F.col("order_id"))).cast("bigint")
+                   .alias("late_orders")))
+    medians = exact_quantiles(joined, "delivery_time_minutes", ["seller_id"], (0.5,))
+    out = counts.join(medians, "seller_id", "left")
+    return out.select("seller_id", "delivered_orders", "late_orders",
+                      (F.col("late_orders").cast("double") / F.col("delivered_orders")).alias("late_rate"),
+                      F.col("p50").alias("median_delivery_minutes"))
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = STAR_CTES_SQL + """,
+pairs AS (SELECT DISTINCT order_id, seller_id FROM raw_order_items
+          WHERE order_id IS NOT NULL AND seller_id IS NOT NULL),
+j AS (SELECT p.seller_id, f.order_id, f.delivery_time_minutes,
+             f.order_delivered_customer_date > f.order_estimated_delivery_date AS late
+      FROM fact_orders f JOIN pairs p ON f.order_id = p.order_id
+      WHERE f.order_delivered_customer_date IS NOT NULL AND f.order_estimated_delivery_date IS NOT NULL)
+SELECT seller_id, CAST(count(DISTINCT order_id) AS BIGINT) AS delivered_orders,
+       CAST(count(DISTINCT CASE WHEN late THEN order_id END) AS BIGINT) AS late_orders,
+       CAST(count(DISTINCT CASE WHEN late THEN order_id END) AS DOUBLE) / count(DISTINCT order_id) AS late_rate,
+       quantile_cont(CAST(delivery_time_minutes AS DOUBLE), 0.5) AS median_delivery_minutes
+FROM j GROUP BY seller_id"""

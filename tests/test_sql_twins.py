@@ -49,6 +49,9 @@ CASES = [
     (jobs.order_item_lists, listing.ORDER_ITEM_LISTS_SQL),
     (jobs.run_quality_checks, quality.RUN_QUALITY_CHECKS_SQL),
     (jobs.quality_gate, quality.QUALITY_GATE_SQL),
+    (jobs.seller_delivery_performance, sellers.SELLER_DELIVERY_PERFORMANCE_SQL),
+    (jobs.freight_share_by_customer_state, customers.FREIGHT_SHARE_BY_CUSTOMER_STATE_SQL),
+    (jobs.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 
