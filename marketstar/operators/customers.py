@@ -118,7 +118,13 @@ def customer_city_revenue_normalized(fact_orders: DataFrame,
                                      dim_customers: DataFrame) -> DataFrame:
     """Orders and revenue per folded city name (case, accents and edge spaces ignored)."""
     joined = orders_with_customers(fact_orders, dim_customers, "customer_city")
-    keyed = joined.withColumn("city_key", fold_place("customer_city"))
+    # Fold each distinct city name once (Python work grows with distinct
+    # names, not rows), then attach the key; adaptive execution broadcasts
+    # the name map when its measured size allows and splits skewed cities
+    # otherwise.
+    names = (dim_customers.select("customer_city").filter(F.col("customer_city").isNotNull())
+             .distinct().withColumn("city_key", fold_place("customer_city")))
+    keyed = joined.join(names, "customer_city", "left")
     return (keyed.groupBy("city_key")
             .agg(F.count_distinct("order_id").cast("bigint").alias("num_orders"),
                  F.count_distinct("customer_id").cast("bigint").alias("num_customers"),
