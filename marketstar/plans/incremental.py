@@ -63,7 +63,12 @@ class IncrementalFactOrders:
         if not chosen:
             return None
         base = f"{self.root}/{table}"
-        paths = [f"{base}/batch={owners[b]}/bucket={b}" for b in chosen]
+        # A bucket whose latest batch left no rows in this table has no
+        # folder there; it is empty now, whatever older batches held.
+        paths = [p for p in (f"{base}/batch={owners[b]}/bucket={b}" for b in chosen)
+                 if fs.exists(self.spark, p)]
+        if not paths:
+            return None
         return (self.spark.read.option("basePath", base).parquet(*paths)
                 .drop("batch"))
 
