@@ -160,7 +160,8 @@ SELECT order_status, CAST(count(*) AS BIGINT) AS rows,
 FROM raw_orders GROUP BY order_status"""
 
 ORDERS_WITHOUT_ITEMS_SQL = """
-SELECT order_id, customer_id, order_status, order_purchase_timestamp
+SELECT order_id, customer_id, order_status,
+       order_purchase_timestamp AT TIME ZONE 'UTC' AS order_purchase_timestamp
 FROM raw_orders o
 WHERE NOT EXISTS (SELECT 1 FROM raw_order_items i WHERE i.order_id = o.order_id)"""
 

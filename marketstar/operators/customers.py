@@ -189,8 +189,8 @@ REPEAT_BUYERS_SQL = STAR_CTES_SQL + f"""
 SELECT c.customer_unique_id, CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders,
        CAST(count(DISTINCT f.customer_id) AS BIGINT) AS customer_ids,
        CAST(sum(f.total_order_revenue) AS DOUBLE) AS revenue,
-       min(f.order_purchase_timestamp) AS first_purchase,
-       max(f.order_purchase_timestamp) AS last_purchase
+       min(f.order_purchase_timestamp) AT TIME ZONE 'UTC' AS first_purchase,
+       max(f.order_purchase_timestamp) AT TIME ZONE 'UTC' AS last_purchase
 FROM {_JOINED} GROUP BY 1 HAVING count(DISTINCT f.order_id) >= 2"""
 
 CUSTOMER_CITY_REVENUE_NORMALIZED_SQL = STAR_CTES_SQL + f"""

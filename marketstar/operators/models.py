@@ -237,12 +237,15 @@ SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state,
        CAST(seller_total_order_revenue AS DOUBLE) AS seller_total_order_revenue
 FROM dim_sellers"""
 BUILD_FACT_ORDER_ITEMS_SQL = STAR_CTES_SQL + """
-SELECT order_id, customer_id, order_status, order_purchase_timestamp,
+SELECT order_id, customer_id, order_status,
+       order_purchase_timestamp AT TIME ZONE 'UTC' AS order_purchase_timestamp,
        order_item_id, product_id, seller_id, CAST(price AS DOUBLE) AS price
 FROM fact_order_items"""
 BUILD_FACT_ORDERS_SQL = STAR_CTES_SQL + """
-SELECT order_id, customer_id, order_status, order_purchase_timestamp,
-       order_delivered_customer_date, order_estimated_delivery_date, num_items,
+SELECT order_id, customer_id, order_status,
+       order_purchase_timestamp AT TIME ZONE 'UTC' AS order_purchase_timestamp,
+       order_delivered_customer_date AT TIME ZONE 'UTC' AS order_delivered_customer_date,
+       order_estimated_delivery_date AT TIME ZONE 'UTC' AS order_estimated_delivery_date, num_items,
        CAST(total_order_revenue AS DOUBLE) AS total_order_revenue,
        CAST(total_freight_cost AS DOUBLE) AS total_freight_cost,
        avg_item_price_per_order, delivery_time_minutes
