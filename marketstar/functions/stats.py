@@ -44,31 +44,37 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
+def range_cuts(value: Column, buckets: int) -> Column:
+    """Aggregate: ``buckets - 1`` approximate quantiles of ``value``, used as range bounds."""
+    splits = [i / buckets for i in range(1, buckets)]
+    return F.percentile_approx(value, splits, 10 * buckets)
+
+
 def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str] = (),
-                    quantiles: Sequence[float] = QUARTILES, buckets: int = 64) -> DataFrame:
+                    quantiles: Sequence[float] = QUARTILES, buckets: int = 64,
+                    group_stats: DataFrame | None = None) -> DataFrame:
     """Interpolated quantiles of non-NULL ``value`` per ``keys``.
 
     Returns one row per key combination with a column per quantile, named
     ``p25``, ``p50``... (``p90``, ``p99`` and so on).  The result is exact.
 
     No group is ranked in one place: values are compressed to distinct
-    (group, value, count) pairs, each group's distinct values are cut into
+    (group, value, count) pairs, each group's values are cut into
     ``buckets`` ranges at approximate quantiles, ranges are counted, and only
     the few ranges holding a wanted rank are ranked exactly, each in its own
-    window partition.
+    window partition.  ``group_stats`` may supply the per-group ``_cuts``
+    (see :func:`range_cuts`) from an aggregation the caller runs anyway.
     """
     keys = list(keys)
-    pairs = (df.select(*keys, F.col(value).alias("_v"))
-             .filter(F.col("_v").isNotNull())
-             .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    values = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     synthetic = not keys
     if synthetic:
-        pairs = pairs.withColumn("_all", F.lit(0))
+        values = values.withColumn("_all", F.lit(0))
         keys = ["_all"]
-    splits = [i / buckets for i in range(1, buckets)]
-    cuts = pairs.groupBy(*keys).agg(
-        F.percentile_approx("_v", splits, 10 * buckets).alias("_cuts"))
-    bucketed = _null_safe_join(pairs, cuts, keys).select(
+    if group_stats is None:
+        group_stats = values.groupBy(*keys).agg(range_cuts(F.col("_v"), buckets).alias("_cuts"))
+    pairs = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    bucketed = _null_safe_join(pairs, group_stats.select(*keys, "_cuts"), keys).select(
         *keys, "_v", "_c", F.size(F.filter("_cuts", lambda x: x < F.col("_v"))).alias("_b"))
 
     # Ranks covered by each range: [_blo, _blo + _bc - 1]; n values per group.
@@ -151,12 +157,13 @@ def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
         F.sum("_value").alias("_sum"),
         F.stddev_samp(F.col("_value").cast("double")).alias("std"),
         F.min("_value").cast("double").alias("min"),
-        F.max("_value").cast("double").alias("max"))
+        F.max("_value").cast("double").alias("max"),
+        range_cuts(F.col("_value"), 64).alias("_cuts"))
+    quant = exact_quantiles(long, "_value", group, QUARTILES, group_stats=moments)
     moments = moments.select(
         *group, "count",
         F.when(F.col("count") > 0, F.col("_sum").cast("double") / F.col("count")).alias("mean"),
         F.when(F.col("count") > 1, F.col("std")).alias("std"),
         "min", "max")
-    quant = exact_quantiles(long, "_value", group, QUARTILES)
     joined = _null_safe_join(moments, quant, group)
     return joined.select(*[g for g in group if g != "_all"], *STAT_COLUMNS)
