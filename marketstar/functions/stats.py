@@ -67,15 +67,22 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str] = (),
     """
     keys = list(keys)
     values = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    synthetic = not keys
-    if synthetic:
-        values = values.withColumn("_all", F.lit(0))
-        keys = ["_all"]
-    if group_stats is None:
-        group_stats = values.groupBy(*keys).agg(range_cuts(F.col("_v"), buckets).alias("_cuts"))
     pairs = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    bucketed = _null_safe_join(pairs, group_stats.select(*keys, "_cuts"), keys).select(
-        *keys, "_v", "_c", F.size(F.filter("_cuts", lambda x: x < F.col("_v"))).alias("_b"))
+    if keys:
+        if group_stats is None:
+            group_stats = values.groupBy(*keys).agg(range_cuts(F.col("_v"), buckets).alias("_cuts"))
+        bucketed = _null_safe_join(pairs, group_stats.select(*keys, "_cuts"), keys).select(
+            *keys, "_v", "_c", F.size(F.filter("_cuts", lambda x: x < F.col("_v"))).alias("_b"))
+    else:
+        # One group: its cut points are a bounded list (buckets - 1 values),
+        # used as a literal instead of being joined to every pair.
+        if group_stats is None:
+            group_stats = values.agg(range_cuts(F.col("_v"), buckets).alias("_cuts"))
+        row = group_stats.select("_cuts").first()
+        cuts = list(row["_cuts"] or []) if row is not None else []
+        value_type = values.schema["_v"].dataType.simpleString()
+        bounds = F.array(*[F.lit(c) for c in cuts]).cast(f"array<{value_type}>")
+        bucketed = pairs.select("_v", "_c", F.size(F.filter(bounds, lambda x: x < F.col("_v"))).alias("_b"))
 
     # Ranks covered by each range: [_blo, _blo + _bc - 1]; n values per group.
     per_range = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
@@ -105,7 +112,7 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str] = (),
         aggs.append(F.max(F.when((lo <= k1) & (k1 <= hi), F.col("_v"))).alias(f"_b{i}"))
         aggs.append(F.max(pos - k).alias(f"_f{i}"))
     picked = ranked.groupBy(*keys).agg(*aggs)
-    out = [] if synthetic else [F.col(k) for k in keys]
+    out = [F.col(k) for k in keys]
     for i, q in enumerate(quantiles):
         a = F.col(f"_a{i}").cast("double")
         b = F.col(f"_b{i}").cast("double")
@@ -149,9 +156,6 @@ def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
                 .select(*keys, F.col("_s.name").alias(name_column),
                         F.col("_s.value").alias("_value")))
         group = keys + [name_column]
-    if not group:
-        long = long.withColumn("_all", F.lit(0))
-        group = ["_all"]
     moments = long.groupBy(*group).agg(
         F.count("_value").alias("count"),
         F.sum("_value").alias("_sum"),
@@ -165,5 +169,9 @@ def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
         F.when(F.col("count") > 0, F.col("_sum").cast("double") / F.col("count")).alias("mean"),
         F.when(F.col("count") > 1, F.col("std")).alias("std"),
         "min", "max")
+    if not group:
+        # Two one-row results: stack them and keep each column's value.
+        stacked = moments.unionByName(quant, allowMissingColumns=True)
+        return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in STAT_COLUMNS])
     joined = _null_safe_join(moments, quant, group)
-    return joined.select(*[g for g in group if g != "_all"], *STAT_COLUMNS)
+    return joined.select(*group, *STAT_COLUMNS)

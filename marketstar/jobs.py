@@ -468,7 +468,9 @@ def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Item export files read with names from the header and inferred types."""
-    files = landing.export_files(_landed(spark, folder), "market_order_items.csv")
+    landed = _landed(spark, folder)
+    members = _land_archives(spark, landed, _ingest_run(spark))
+    files = landing.export_files(landed, "market_order_items.csv", members=members)
     return loaders.infer_csv(files)
 
 

@@ -125,30 +125,33 @@ def audit_raw_load(raw) -> DataFrame:
 
 def fact_reconciliation(fact_orders: DataFrame, fact_order_items: DataFrame,
                         dim_sellers: DataFrame, sellers: DataFrame, items: DataFrame) -> DataFrame:
-    """Both sides of three invariants between the facts, the seller dimension and raw items."""
-    def one(df: DataFrame, expr: F.Column) -> DataFrame:
-        return df.agg(expr.alias("v"))
-
-    revenue_left = one(fact_orders, F.sum(money("total_order_revenue")))
-    revenue_right = one(fact_order_items, F.sum(money("price")))
-    items_left = one(fact_orders, F.sum("num_items").cast("decimal(38,2)"))
-    items_right = one(fact_order_items, F.count(F.lit(1)).cast("decimal(38,2)"))
-    seller_left = one(dim_sellers, F.sum(money("seller_total_order_revenue")))
+    """Both sides of three invariants between the facts, the seller dimension and raw items.
+
+    Each side is one exact sum; the six sums are stacked and paired by
+    invariant with a grouped aggregation (no join between them).
+    """
+    def side(df: DataFrame, invariant: str, which: str, expr: F.Column) -> DataFrame:
+        return df.agg(expr.cast("decimal(38,2)").alias("v")).select(
+            F.lit(invariant).alias("invariant"), F.lit(which).alias("side"), "v")
+
     totals = (items.filter(F.col("seller_id").isNotNull()).groupBy("seller_id")
               .agg(F.sum("price").alias("_t")))
-    seller_right = one(sellers.select("seller_id").join(totals, "seller_id", "left"), F.sum("_t"))
-
-    def row(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
-        pair = left.withColumnRenamed("v", "l").join(right.withColumnRenamed("v", "r"), how="inner")
-        return pair.select(F.lit(name).alias("invariant"),
-                           F.col("l").cast("double").alias("left_value"),
-                           F.col("r").cast("double").alias("right_value"),
-                           F.coalesce(F.col("l") == F.col("r"),
-                                      F.col("l").isNull() & F.col("r").isNull()).alias("holds"))
-
-    return union_all([row("revenue_facts", revenue_left, revenue_right),
-                      row("items_facts", items_left, items_right),
-                      row("seller_revenue", seller_left, seller_right)])
+    per_seller_row = sellers.select("seller_id").join(totals, "seller_id", "left")
+    sides = union_all([
+        side(fact_orders, "revenue_facts", "left", F.sum(money("total_order_revenue"))),
+        side(fact_order_items, "revenue_facts", "right", F.sum(money("price"))),
+        side(fact_orders, "items_facts", "left", F.sum("num_items")),
+        side(fact_order_items, "items_facts", "right", F.count(F.lit(1))),
+        side(dim_sellers, "seller_revenue", "left", F.sum(money("seller_total_order_revenue"))),
+        side(per_seller_row, "seller_revenue", "right", F.sum("_t")),
+    ])
+    paired = sides.groupBy("invariant").agg(
+        F.max(F.when(F.col("side") == "left", F.col("v"))).alias("l"),
+        F.max(F.when(F.col("side") == "right", F.col("v"))).alias("r"))
+    return paired.select(
+        "invariant", F.col("l").cast("double").alias("left_value"),
+        F.col("r").cast("double").alias("right_value"),
+        F.coalesce(F.col("l") == F.col("r"), F.col("l").isNull() & F.col("r").isNull()).alias("holds"))
 
 
 # SQL twins over the raw tables.
