@@ -14,9 +14,8 @@ result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketstar.operators import customers, models, orders
+from marketstar.operators import customers, orders
 from marketstar.plans import reports, star
 from marketstar.sources import landing, loaders
 from marketstar.sources.raw import RawTables
