@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketstar.operators.customers import MEASURES
 from marketstar.sources import fs
 from marketstar.sources.store import new_version
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-MEASURES = ("num_orders", "num_customers", "total_items", "total_revenue", "total_freight_cost")
 
 
 def write_single_csv(df: DataFrame, path: str, order) -> str:
