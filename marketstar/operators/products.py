@@ -34,11 +34,19 @@ def category_revenue(fact_order_items: DataFrame, dim_products: DataFrame) -> Da
 
 def top_products_per_category(fact_order_items: DataFrame, dim_products: DataFrame,
                               k: int = 3) -> DataFrame:
-    """The ``k`` highest-revenue products of each category (ties by product id)."""
-    joined = items_with_categories(fact_order_items, dim_products)
-    per_product = (joined.groupBy("product_category_name", "product_id")
-                   .agg(F.sum("price").cast("double").alias("revenue"),
-                        F.count(F.lit(1)).cast("bigint").alias("items")))
+    """The ``k`` highest-revenue products of each category (ties by product id).
+
+    Items are totalled per product before meeting the product dimension, so
+    the join sees one row per product however skewed item volume is; a
+    product listed under two English names keeps its totals under each.
+    """
+    totals = (fact_order_items.filter(F.col("product_id").isNotNull())
+              .groupBy("product_id")
+              .agg(F.sum(money("price")).alias("_rev"), F.count(F.lit(1)).alias("_items")))
+    per_product = totals.join(dim_products.select("product_id", "product_category_name"),
+                              "product_id", "inner").select(
+        "product_category_name", "product_id",
+        F.col("_rev").cast("double").alias("revenue"), F.col("_items").cast("bigint").alias("items"))
     order = [F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()]
     ranked = top_k_per_group(per_product, ["product_category_name"], order, k)
     return ranked.select("product_category_name", "rank", "product_id", "revenue", "items")
