@@ -38,15 +38,19 @@ def top_products_per_category(fact_order_items: DataFrame, dim_products: DataFra
 
     Items are totalled per product before meeting the product dimension, so
     the join sees one row per product however skewed item volume is; a
-    product listed under two English names keeps its totals under each.
+    product listed under two English names keeps its totals under each, and
+    one listed twice under the same name counts twice.
     """
     totals = (fact_order_items.filter(F.col("product_id").isNotNull())
               .groupBy("product_id")
               .agg(F.sum(money("price")).alias("_rev"), F.count(F.lit(1)).alias("_items")))
-    per_product = totals.join(dim_products.select("product_id", "product_category_name"),
-                              "product_id", "inner").select(
-        "product_category_name", "product_id",
-        F.col("_rev").cast("double").alias("revenue"), F.col("_items").cast("bigint").alias("items"))
+    # Repeated dimension rows (a repeated translation) multiply, as a join of
+    # every item row would; totals are summed again per category and product.
+    joined = totals.join(dim_products.select("product_id", "product_category_name"),
+                         "product_id", "inner")
+    per_product = (joined.groupBy("product_category_name", "product_id")
+                   .agg(F.sum("_rev").cast("double").alias("revenue"),
+                        F.sum("_items").cast("bigint").alias("items")))
     order = [F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()]
     ranked = top_k_per_group(per_product, ["product_category_name"], order, k)
     return ranked.select("product_category_name", "rank", "product_id", "revenue", "items")
