@@ -97,3 +97,12 @@ class TableStore:
         self.stage(name, df, version, partition_by)
         self.publish(name, version)
         return self.read_version(name, version)
+
+    def register_views(self, names) -> list[str]:
+        """Expose published tables as temporary views, so ``spark.sql`` can query them by name."""
+        registered = []
+        for name in names:
+            if self.exists(name):
+                self.read(name).createOrReplaceTempView(name)
+                registered.append(name)
+        return registered
