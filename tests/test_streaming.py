@@ -115,3 +115,27 @@ def test_landed_stream_loads_each_file_once(spark, tmp_path, data_root):
         assert_same_rows(loader.table(spark, export.table).collect(), batch.rows.collect())
     results = loader.results(spark)
     assert results.count() == results.select("source").distinct().count() == 11
+
+
+def test_folder_stream_takes_new_drops_once(spark, tmp_path):
+    root = tmp_path / "landing" / "marketplace"
+    header = ("order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,"
+              "order_delivered_carrier_date,order_delivered_customer_date,order_estimated_delivery_date\n")
+
+    def drop(name, rows):
+        folder = root / name
+        folder.mkdir(parents=True)
+        # Made-up order rows for the test.
+        (folder / "market_orders.csv").write_text(header + "".join(
+            f"{o},c,delivered,2020-01-01 00:00:00,,,,\n" for o in rows))
+
+    work = str(tmp_path / "work")
+    drop_root = f"file:{root}"
+    drop("d1", ["o1", "o2"])
+    stream_landing.stream_load_landed(stream_landing.landing_stream(spark, str(root)), work, drop_root)
+    drop("d2", ["o3"])
+    loader = stream_landing.stream_load_landed(stream_landing.landing_stream(spark, str(root)), work, drop_root)
+    loader = stream_landing.stream_load_landed(stream_landing.landing_stream(spark, str(root)), work, drop_root)
+    assert sorted(r.order_id for r in loader.table(spark, "raw_orders").collect()) == ["o1", "o2", "o3"]
+    files = {r.source.rsplit("/", 2)[-2]: (r.good_rows, r.loaded) for r in loader.results(spark).collect()}
+    assert files == {"d1": (2, True), "d2": (1, True)}
