@@ -266,18 +266,22 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 class _CheckedTables:
     """Raw sources plus the five star tables, each computed once for all checks.
 
-    The star tables are persisted (memory, spilling to disk) while the
+    The tables built from item aggregations and joins (both facts and the
+    seller dimension) are persisted (memory, spilling to disk) while the
     checks run, because several checks read each of them; a lost executor
-    only recomputes its share from lineage.  The result is small (one row per
-    check, or at most ``limit`` rows per check), so it is materialised before
-    the cache is released.
+    only recomputes its share from lineage.  The customer and product
+    dimensions are cheap projections and filters and are read directly.  The
+    result is small (one row per check, or at most ``limit`` rows per check),
+    so it is materialised before the cache is released.
     """
 
+    CACHED = ("dim_sellers", "fact_order_items", "fact_orders")
+
     def __init__(self, spark: SparkSession, raw: RawTables):
         self.spark = spark
-        self.star = {name: df.persist(StorageLevel.MEMORY_AND_DISK)
-                     for name, df in models.star_schema(raw).items()}
-        self.tables = {"raw_orders": raw.orders, "raw_order_items": raw.items, **self.star}
+        star = models.star_schema(raw)
+        self.star = {name: star[name].persist(StorageLevel.MEMORY_AND_DISK) for name in self.CACHED}
+        self.tables = {"raw_orders": raw.orders, "raw_order_items": raw.items, **star, **self.star}
 
     def materialise(self, result: DataFrame) -> DataFrame:
         try:
