@@ -30,7 +30,7 @@ def raw(spark, sf001):
     return RawTables(spark, sf001)
 
 
-def _run_in_two_rounds(spark, tmp_path, raw, run):
+def _run_with_a_restart(spark, tmp_path, raw, run):
     source = str(tmp_path / "source")
     work = str(tmp_path / "work")
     _arrive(raw.orders, source, "raw_orders", 4, 0, 2)
@@ -46,7 +46,7 @@ def test_status_counts_across_restart(spark, tmp_path, raw):
     def run(source, work):
         stream = reports.stream_sources(spark, source, files_per_trigger=1)[0]
         return reports.stream_order_status_counts(stream, work)
-    got = _run_in_two_rounds(spark, tmp_path, raw, run).collect()
+    got = _run_with_a_restart(spark, tmp_path, raw, run).collect()
     expected = (raw.orders.groupBy("order_status")
                 .agg(F.count(F.lit(1)), F.count_distinct("order_id")).collect())
     assert_same_rows(got, expected)
@@ -56,7 +56,7 @@ def test_seller_revenue_across_restart(spark, tmp_path, raw):
     def run(source, work):
         stream = reports.stream_sources(spark, source, files_per_trigger=1)[1]
         return reports.stream_seller_revenue(stream, work)
-    got = _run_in_two_rounds(spark, tmp_path, raw, run).collect()
+    got = _run_with_a_restart(spark, tmp_path, raw, run).collect()
     expected = (raw.items.filter("seller_id is not null").groupBy("seller_id")
                 .agg(F.count(F.lit(1)), F.sum("price").cast("double")).collect())
     assert_same_rows(got, expected)
@@ -66,7 +66,7 @@ def test_dedupe_keeps_one_row_per_order(spark, tmp_path, raw):
     def run(source, work):
         stream = reports.stream_sources(spark, source, files_per_trigger=1)[0]
         return reports.stream_dedupe_orders(stream, work)
-    got = _run_in_two_rounds(spark, tmp_path, raw, run)
+    got = _run_with_a_restart(spark, tmp_path, raw, run)
     assert got.count() == raw.orders.select("order_id").distinct().count()
     assert got.groupBy("order_id").count().filter("count > 1").count() == 0
     assert got.exceptAll(raw.orders).count() == 0
@@ -76,7 +76,7 @@ def test_monthly_revenue_across_restart(spark, tmp_path, raw):
     def run(source, work):
         o, i = reports.stream_sources(spark, source, files_per_trigger=1)
         return reports.stream_monthly_revenue(o, i, work)
-    got = _run_in_two_rounds(spark, tmp_path, raw, run).collect()
+    got = _run_with_a_restart(spark, tmp_path, raw, run).collect()
     expected = orders.monthly_revenue(models.fact_orders(raw.orders, raw.items, exact=True)).collect()
     assert_same_rows(got, expected)
 
