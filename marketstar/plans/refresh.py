@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.operators import customers, orders
 from marketstar.plans import reports, star
+from marketstar.plans.concurrent import run_all
 from marketstar.sources import landing, loaders
 from marketstar.sources.raw import RawTables
 from marketstar.sources.store import TableStore, new_version
@@ -38,17 +39,21 @@ def full_refresh(spark: SparkSession, landed: DataFrame, store: TableStore,
     landed_members = landing.read_landed_members(spark, f"{store.root}/_landing/archive_members")
     summary.append(("extract_archives", "members", landed_members.count(), True))
 
-    loaded: dict[str, DataFrame] = {}
-    quarantined = None
-    for export in loaders.EXPORTS:
+    def load(export) -> tuple[str, list, DataFrame]:
         parsed = loaders.load_export(landed, export.table, members=landed_members,
                                      stage_path=f"{store.root}/_parsed/{version}/{export.table}")
         store.stage(export.table, parsed.rows, version)
         store.publish(export.table, version)
-        loaded[export.table] = store.read(export.table).drop("source")
-        for f in parsed.files.collect():
+        return export.table, parsed.files.collect(), parsed.quarantine
+
+    # The four exports load into separate tables: run their jobs side by side.
+    loaded: dict[str, DataFrame] = {}
+    quarantined = None
+    for table, files, bad in run_all(load, loaders.EXPORTS):
+        loaded[table] = store.read(table).drop("source")
+        for f in files:
             summary.append(("load_csv", f.source, int(f.good_rows), bool(f.loaded)))
-        quarantined = parsed.quarantine if quarantined is None else quarantined.unionByName(parsed.quarantine)
+        quarantined = bad if quarantined is None else quarantined.unionByName(bad)
     store.write("quarantine", quarantined, version)
     summary.append(("quarantine", "records", store.read("quarantine").count(), True))
 

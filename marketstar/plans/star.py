@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketstar.operators import models, quality
+from marketstar.plans.concurrent import run_all
 from marketstar.schemas import STAR_TABLES
 from marketstar.sources.raw import RawTables
 from marketstar.sources.store import TableStore, new_version
@@ -60,11 +61,14 @@ def build_star_schema(raw: RawTables, store: TableStore, *, as_of=None,
     version = version or new_version()
     step = on_step or (lambda _: None)
     built = models.star_schema(raw)
-    counts: dict[str, int] = {}
-    for name in STAR_TABLES:
+
+    def stage(name: str) -> int:
         step(f"stage:{name}")
         store.stage(name, built[name], version)
-        counts[name] = store.read_version(name, version).count()
+        return store.read_version(name, version).count()
+
+    # The five builds are independent: stage them side by side.
+    counts = dict(zip(STAR_TABLES, run_all(stage, STAR_TABLES)))
     written = {name: store.read_version(name, version) for name in STAR_TABLES}
     if publish_first:
         for name in STAR_TABLES:
