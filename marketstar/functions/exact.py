@@ -39,8 +39,11 @@ def div_round_half_away(numerator: Column, denominator: Column) -> Column:
     """
     n = numerator.cast(WIDE_INT)
     d = denominator.cast(WIDE_INT)
-    x = F.abs(n) * 2 + F.abs(d)
-    y = F.abs(d) * 2
+    # A zero denominator gives NULL below; divide by 1 meanwhile so no
+    # evaluation order can raise a division-by-zero error.
+    safe = F.when(d == 0, F.lit(1).cast(WIDE_INT)).otherwise(d)
+    x = F.abs(n) * 2 + F.abs(safe)
+    y = F.abs(safe) * 2
     q = ((x - x % y) / y).cast(WIDE_INT)
     negative = (n < 0) != (d < 0)
     return (F.when(d == 0, F.lit(None))

@@ -29,7 +29,8 @@ def category_revenue(fact_order_items: DataFrame, dim_products: DataFrame) -> Da
             .agg(F.count(F.lit(1)).cast("bigint").alias("items"),
                  F.count_distinct("order_id").cast("bigint").alias("orders"),
                  F.sum("price").cast("double").alias("revenue"),
-                 (F.sum("price").cast("double") / F.count("price")).alias("avg_price")))
+                 F.when(F.count("price") > 0,
+                        F.sum("price").cast("double") / F.count("price")).alias("avg_price")))
 
 
 def top_products_per_category(fact_order_items: DataFrame, dim_products: DataFrame,
