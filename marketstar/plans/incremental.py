@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketstar.operators import models
+from marketstar.plans.concurrent import run_all
 from marketstar.sources import fs
 
 STATE_TABLES = ("orders", "totals", "fact")
@@ -94,9 +95,13 @@ class IncrementalFactOrders:
         fact = (models.fact_orders_from_totals(all_orders.drop("bucket"), merged.drop("bucket"),
                                                exact=False)
                 .withColumn("bucket", self._bucket()))
-        for table, df in (("orders", all_orders), ("totals", merged), ("fact", fact)):
+        def write(item) -> None:
+            table, df = item
             (df.write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{self.root}/{table}/batch={batch_id}"))
+
+        # The three state tables of a batch are independent writes.
+        run_all(write, [("orders", all_orders), ("totals", merged), ("fact", fact)])
         fs.write_new_text(self.spark, f"{self.root}/_commits/{batch_id:010d}.json",
                           json.dumps({"buckets": touched}))
         return True
