@@ -23,14 +23,28 @@ def items_with_categories(fact_order_items: DataFrame, dim_products: DataFrame)
 
 
 def category_revenue(fact_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Items, orders, revenue and mean price per English category."""
-    joined = items_with_categories(fact_order_items, dim_products)
-    return (joined.groupBy("product_category_name")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("items"),
-                 F.count_distinct("order_id").cast("bigint").alias("orders"),
-                 F.sum("price").cast("double").alias("revenue"),
-                 F.when(F.count("price") > 0,
-                        F.sum("price").cast("double") / F.count("price")).alias("avg_price")))
+    """Items, orders, revenue and mean price per English category.
+
+    Items of one order and product are totalled first, so the product join,
+    where item volume is skewed, carries one row per (order, product); when
+    the fact join shuffles on order id (large inputs) the grouping reuses
+    that partitioning.
+    Repeated dimension rows still multiply every measure.
+    """
+    pairs = (fact_order_items.filter(F.col("product_id").isNotNull())
+             .groupBy("order_id", "product_id")
+             .agg(F.count(F.lit(1)).alias("_items"), F.sum(money("price")).alias("_rev"),
+                  F.count("price").alias("_priced")))
+    joined = pairs.join(dim_products.select("product_id", "product_category_name"),
+                        "product_id", "inner")
+    g = (joined.groupBy("product_category_name")
+         .agg(F.sum("_items").alias("_items"), F.count_distinct("order_id").alias("_orders"),
+              F.sum("_rev").alias("_rev"), F.sum("_priced").alias("_priced")))
+    return g.select("product_category_name", F.col("_items").cast("bigint").alias("items"),
+                    F.col("_orders").cast("bigint").alias("orders"),
+                    F.col("_rev").cast("double").alias("revenue"),
+                    F.when(F.col("_priced") > 0,
+                           F.col("_rev").cast("double") / F.col("_priced")).alias("avg_price"))
 
 
 def top_products_per_category(fact_order_items: DataFrame, dim_products: DataFrame,

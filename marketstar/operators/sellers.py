@@ -127,14 +127,18 @@ def state_to_state_revenue(fact_order_items: DataFrame, dim_customers: DataFrame
     inner).  The seller join is where item skew lives (a few sellers hold
     much of the volume); adaptive execution splits such partitions.
     """
-    items = fact_order_items.select("order_id", "customer_id", "seller_id",
-                                    money("price").alias("_price"))
+    # Items of one order and seller are totalled first, so the skewed seller
+    # join carries one row per (order, seller).  When the fact join is a
+    # shuffle join on order id (large inputs) this grouping reuses that
+    # partitioning instead of shuffling again.
+    items = (fact_order_items.groupBy("order_id", "customer_id", "seller_id")
+             .agg(F.count(F.lit(1)).alias("_items"), F.sum(money("price")).alias("_price")))
     with_customer = items.join(dim_customers.select("customer_id", "customer_state"),
                                "customer_id", "inner")
     with_seller = with_customer.join(dim_sellers.select("seller_id", "seller_state"),
                                      "seller_id", "inner")
     return (with_seller.groupBy("seller_state", "customer_state")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("items"),
+            .agg(F.sum("_items").cast("bigint").alias("items"),
                  F.count_distinct("order_id").cast("bigint").alias("orders"),
                  F.sum("_price").cast("double").alias("revenue")))
 
