@@ -593,3 +593,14 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Persons per first-purchase month cohort still buying N months later."""
     raw = _raw(spark, folder)
     return customers.customer_cohort_retention(_fact_orders(raw), _customers(raw))
+
+
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, orders and revenue per English category and purchase month."""
+    raw = _raw(spark, folder)
+    return products.category_monthly_revenue(_fact_order_items(raw), _dim_products(raw))
+
+
+def seller_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers per first-sale month cohort still selling N months later."""
+    return sellers.seller_cohort_activity(_fact_order_items(_raw(spark, folder)))

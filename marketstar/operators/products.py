@@ -141,3 +141,29 @@ SELECT pc.category, CAST(pc.products AS BIGINT) AS products,
             WHEN coalesce(t.n, 0) = 0 THEN 'untranslated'
             WHEN t.n > 1 THEN 'ambiguous' ELSE 'ok' END AS status
 FROM pc LEFT JOIN t ON pc.category = t.k"""
+
+
+def category_monthly_revenue(fact_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Items, orders and revenue per English category and UTC purchase month.
+
+    Items join the product dimension as in :func:`category_revenue` (dropped
+    and unknown products fall out; repeated dimension rows multiply).
+    """
+    from marketstar.functions.dates import month_start
+    items = (fact_order_items.filter(F.col("product_id").isNotNull())
+             .select("order_id", "product_id", money("price").alias("price"),
+                     month_start("order_purchase_timestamp").alias("month")))
+    joined = items.join(dim_products.select("product_id", "product_category_name"),
+                        "product_id", "inner")
+    return (joined.groupBy("product_category_name", "month")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("items"),
+                 F.count_distinct("order_id").cast("bigint").alias("orders"),
+                 F.sum("price").cast("double").alias("revenue")))
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = STAR_CTES_SQL + f"""
+SELECT p.product_category_name,
+       CAST(date_trunc('month', i.order_purchase_timestamp AT TIME ZONE 'UTC') AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS items, CAST(count(DISTINCT i.order_id) AS BIGINT) AS orders,
+       CAST(sum(i.price) AS DOUBLE) AS revenue
+FROM {_ITEMS_WITH_CATEGORIES} GROUP BY 1, 2"""

@@ -266,3 +266,40 @@ SELECT seller_id, CAST(count(DISTINCT order_id) AS BIGINT) AS delivered_orders,
        CAST(count(DISTINCT CASE WHEN late THEN order_id END) AS DOUBLE) / count(DISTINCT order_id) AS late_rate,
        quantile_cont(CAST(delivery_time_minutes AS DOUBLE), 0.5) AS median_delivery_minutes
 FROM j GROUP BY seller_id"""
+
+
+def seller_cohort_activity(fact_order_items: DataFrame) -> DataFrame:
+    """Sellers by UTC month of first sale, and how many still sell N months later.
+
+    A seller's activity months are the purchase months of its item rows
+    (orders must exist; items without a purchase time are ignored).
+    ``months_since`` 0 is the first month.
+    """
+    active = (fact_order_items
+              .filter(F.col("seller_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+              .select("seller_id", month_start("order_purchase_timestamp").alias("month"))
+              .distinct())
+    first = active.groupBy("seller_id").agg(F.min("month").alias("cohort_month"))
+    spans = active.join(first, "seller_id", "inner").withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("int"))
+    counts = spans.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).cast("bigint").alias("sellers"))
+    sizes = counts.filter(F.col("months_since") == 0).select(
+        "cohort_month", F.col("sellers").alias("cohort_size"))
+    out = counts.join(sizes, "cohort_month", "inner")
+    return out.select("cohort_month", "months_since", "sellers", "cohort_size",
+                      (F.col("sellers") / F.col("cohort_size")).alias("retention"))
+
+
+SELLER_COHORT_ACTIVITY_SQL = STAR_CTES_SQL + """,
+active AS (SELECT DISTINCT seller_id,
+                  CAST(date_trunc('month', order_purchase_timestamp AT TIME ZONE 'UTC') AS DATE) AS month
+           FROM fact_order_items
+           WHERE seller_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+first AS (SELECT seller_id, min(month) AS cohort_month FROM active GROUP BY 1),
+counts AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since,
+                  CAST(count(*) AS BIGINT) AS sellers
+           FROM active a JOIN first f USING (seller_id) GROUP BY 1, 2)
+SELECT c.cohort_month, c.months_since, c.sellers, s.sellers AS cohort_size,
+       CAST(c.sellers AS DOUBLE) / s.sellers AS retention
+FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0"""

@@ -52,6 +52,8 @@ CASES = [
     (jobs.seller_delivery_performance, sellers.SELLER_DELIVERY_PERFORMANCE_SQL),
     (jobs.freight_share_by_customer_state, customers.FREIGHT_SHARE_BY_CUSTOMER_STATE_SQL),
     (jobs.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
+    (jobs.category_monthly_revenue, products.CATEGORY_MONTHLY_REVENUE_SQL),
+    (jobs.seller_cohort_activity, sellers.SELLER_COHORT_ACTIVITY_SQL),
 ]
 
 
