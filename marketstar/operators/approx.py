@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketstar.functions.dates import month_start
@@ -78,7 +78,12 @@ def approx_top_cities_by_orders(fact_orders: DataFrame, dim_customers: DataFrame
     is_candidate = F.col("customer_city").isin(named) if named else F.lit(False)
     if any(c is None for c in candidates):
         is_candidate = is_candidate | F.col("customer_city").isNull()
-    total = cities.count()
-    per_city = (cities.filter(is_candidate).groupBy("customer_city")
-                .agg(F.count(F.lit(1)).cast("bigint").alias("est_rows")))
-    return per_city.filter(F.col("est_rows") >= F.lit(share * total))
+    # One pass counts every candidate and, in one extra group, all other
+    # rows; the total is then a sum over at most (candidates + 1) rows.
+    counts = (cities.select(is_candidate.alias("_cand"),
+                            F.when(is_candidate, F.col("customer_city")).alias("customer_city"))
+              .groupBy("_cand", "customer_city").agg(F.count(F.lit(1)).alias("est_rows")))
+    total = F.sum("est_rows").over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+            .filter(F.col("_cand") & (F.col("est_rows") >= F.lit(share) * F.col("_total")))
+            .select("customer_city", F.col("est_rows").cast("bigint").alias("est_rows")))
