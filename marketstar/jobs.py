@@ -1,9 +1,13 @@
 """Runnable jobs: each takes a session and a raw-data folder and returns a DataFrame.
 
 A raw folder holds the six raw tables (and the landing listing) as Parquet
-datasets named after them.  Jobs build the star schema lazily from those
-tables and hand back the report; callers decide whether to collect, show or
-write it.  Money stays exact inside the plan (``exact=True`` models).
+datasets named after them.  Report jobs build the star schema lazily from
+those tables and hand back the report; callers decide whether to collect,
+show or write it.  Money stays exact inside the plan (``exact=True`` models).
+
+Jobs whose purpose is to write (``build_*``, the loads, the refreshes, the
+incremental merge, the streams and the CSV export) write under the
+session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 """
 
 from __future__ import annotations
