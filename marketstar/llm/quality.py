@@ -98,7 +98,9 @@ def keep_good_documents(docs: DataFrame, rules: dict[str, tuple] = RULES, text_c
 
     Null, empty and very short texts have too few words and go.  Equal rows share their fate.
     """
-    return measure(docs, text_col).where(passes(rules)).drop("_quality")
+    # A filter moves below projections and would measure a text anew for each word; it stops at a row number.
+    measured = measure(docs, text_col).withColumn("_row", F.monotonically_increasing_id())
+    return measured.where(passes(rules) & (F.col("_row") >= 0)).drop("_quality", "_row")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
