@@ -28,8 +28,8 @@ def _qname(q: float) -> str:
     return "p" + (f"{q * 100:.10g}").replace(".", "_")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL keys match each other (NULL is a group).
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL keys match each other (NULL is a group).
 
     The right side's keys are renamed first, so joining a frame with one
     derived from it stays unambiguous.
@@ -40,7 +40,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     for i, k in enumerate(keys):
         c = F.col(k).eqNullSafe(F.col(f"_rk{i}"))
         cond = c if cond is None else cond & c
-    joined = left.join(renamed, cond, "inner")
+    joined = left.join(renamed, cond, how)
     return joined.drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
@@ -173,5 +173,6 @@ def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
         # Two one-row results: stack them and keep each column's value.
         stacked = moments.unionByName(quant, allowMissingColumns=True)
         return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in STAT_COLUMNS])
-    joined = _null_safe_join(moments, quant, group)
+    # A column or group of NULLs alone has a count of 0 and no quartiles.
+    joined = _null_safe_join(moments, quant, group, "left")
     return joined.select(*group, *STAT_COLUMNS)

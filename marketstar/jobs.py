@@ -308,9 +308,10 @@ def quality_gate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 
 def quality_failure_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Up to 100 offending rows per failing check."""
+    """Up to 100 offending rows per failing check, written to the quality_failures table."""
     checked = _CheckedTables(spark, _raw(spark, folder))
-    return checked.materialise(quality.failure_report(spark, checked.tables, as_of=as_of))
+    report = checked.materialise(quality.failure_report(spark, checked.tables, as_of=as_of))
+    return TableStore.in_checkpoint_area(spark, "quality").write("quality_failures", report)
 
 
 # --- estimates ---------------------------------------------------------------
@@ -423,15 +424,25 @@ def discover_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
     return landing.discover_landed_csv(landed, landing.drop_folders(landed))
 
 
-def _load(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _load(spark: SparkSession, folder: str, table: str, landed: DataFrame | None = None) -> DataFrame:
     run = _ingest_run(spark)
-    landed = _landed(spark, folder)
+    landed = _landed(spark, folder) if landed is None else landed
     members = _land_archives(spark, landed, run)
     parsed = loaders.load_export(landed, table, members=members, stage_path=f"{run}/parsed/{table}")
     store = TableStore.in_checkpoint_area(spark, "raw")
     return store.write(table, parsed.rows)
 
 
+def load_raw_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed product exports into raw product rows and publish raw_products."""
+    return _load(spark, folder, "raw_products", _raw(spark, folder)["landed_catalog_files"])
+
+
+def load_raw_sellers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse landed seller exports into raw seller rows and publish raw_sellers."""
+    return _load(spark, folder, "raw_sellers", _raw(spark, folder)["landed_catalog_files"])
+
+
 def load_raw_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Parse landed order exports into raw order rows and publish raw_orders."""
     return _load(spark, folder, "raw_orders")
@@ -576,7 +587,7 @@ def stream_load_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Expand, load, build, check, publish and report in one run; one row per step."""
     store = TableStore.in_checkpoint_area(spark, f"refresh/{new_version()}")
-    return refresh.full_refresh(spark, _landed(spark, folder), store, raw=_raw(spark, folder))
+    return refresh.full_refresh(spark, _landed(spark, folder), store, raw=_raw(spark, folder), raise_on_error=False)
 
 
 # --- further reports -------------------------------------------------------------

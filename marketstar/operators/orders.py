@@ -52,7 +52,7 @@ def monthly_revenue(fact_orders: DataFrame) -> DataFrame:
         round_amount(total).alias("total_monthly_revenue"),
         round_money_mean(total, F.col("_n")).alias("average_order_revenue"),
         F.col("total_orders").cast("bigint").alias("total_orders"),
-        round_amount(F.coalesce(total, F.lit(0)) - F.coalesce(prev, F.lit(0))).alias("revenue_change"),
+        round_amount(total - F.coalesce(prev, F.lit(0))).alias("revenue_change"),
         F.when(prev.isNotNull() & (prev != 0),
                round_ratio(cents(total - prev) * 100, cents(prev))).alias("revenue_growth_percentage"))
         .orderBy(F.col("month").asc_nulls_first()))
@@ -171,7 +171,7 @@ SELECT month,
        CAST(total AS DOUBLE) AS total_monthly_revenue,
        {sql_round_ratio(sql_cents('total'), 'n', 0)} / 100 AS average_order_revenue,
        CAST(orders AS BIGINT) AS total_orders,
-       CAST(coalesce(total, 0) - coalesce(prev_total, 0) AS DOUBLE) AS revenue_change,
+       CAST(total - coalesce(prev_total, 0) AS DOUBLE) AS revenue_change,
        CASE WHEN prev_total IS NULL OR prev_total = 0 THEN NULL
             ELSE {sql_round_ratio(sql_cents('total - prev_total') + ' * 100', sql_cents('prev_total'))}
        END AS revenue_growth_percentage

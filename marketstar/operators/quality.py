@@ -274,7 +274,7 @@ def failure_report(spark: SparkSession, tables: Mapping[str, DataFrame],
         if row_checks:
             tags = F.array(*[F.when(c.violation(as_of_col), F.lit(i)) for i, c in enumerate(row_checks)])
             flagged = (df.select(first.alias("offending_key"),
-                                 F.to_json(F.struct(*[F.col(f"`{x}`") for x in df.columns])).alias("row_json"),
+                                 F.to_json(F.struct(*[F.col(f"`{x}`") for x in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"),
                                  F.filter(tags, lambda x: x.isNotNull()).alias("_tags"))
                        .filter(F.size("_tags") > 0))
             names = F.array(*[F.struct(*_label(c)) for c in row_checks])
@@ -301,7 +301,7 @@ def failure_report(spark: SparkSession, tables: Mapping[str, DataFrame],
                 frames.append(orphans.select(
                     F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
                     F.lit(c.rule).alias("check_name"), first.alias("offending_key"),
-                    F.to_json(F.struct(*[F.col(f"`{x}`") for x in df.columns])).alias("row_json")))
+                    F.to_json(F.struct(*[F.col(f"`{x}`") for x in df.columns]), {"ignoreNullFields": "false"}).alias("row_json")))
             elif c.rule == "of_type":
                 actual = df.schema[c.column].dataType.simpleString()
                 if actual != c.type_name:

@@ -247,7 +247,9 @@ def seller_delivery_performance(fact_orders: DataFrame, items: DataFrame) -> Dat
               .agg(F.count_distinct("order_id").cast("bigint").alias("delivered_orders"),
                    F.count_distinct(F.when(F.col("_late"), F.col("order_id"))).cast("bigint")
                    .alias("late_orders")))
-    medians = exact_quantiles(joined, "delivery_time_minutes", ["seller_id"], (0.5,))
+    # Repeated rows of an order weigh once, as in the counts.
+    per_order = joined.groupBy("seller_id", "order_id").agg(F.max("delivery_time_minutes").alias("delivery_time_minutes"))
+    medians = exact_quantiles(per_order, "delivery_time_minutes", ["seller_id"], (0.5,))
     out = counts.join(medians, "seller_id", "left")
     return out.select("seller_id", "delivered_orders", "late_orders",
                       (F.col("late_orders").cast("double") / F.col("delivered_orders")).alias("late_rate"),
@@ -260,12 +262,13 @@ pairs AS (SELECT DISTINCT order_id, seller_id FROM raw_order_items
 j AS (SELECT p.seller_id, f.order_id, f.delivery_time_minutes,
              f.order_delivered_customer_date > f.order_estimated_delivery_date AS late
       FROM fact_orders f JOIN pairs p ON f.order_id = p.order_id
-      WHERE f.order_delivered_customer_date IS NOT NULL AND f.order_estimated_delivery_date IS NOT NULL)
+      WHERE f.order_delivered_customer_date IS NOT NULL AND f.order_estimated_delivery_date IS NOT NULL),
+o AS (SELECT seller_id, order_id, max(delivery_time_minutes) AS minutes, bool_or(late) AS late FROM j GROUP BY 1, 2)
 SELECT seller_id, CAST(count(DISTINCT order_id) AS BIGINT) AS delivered_orders,
        CAST(count(DISTINCT CASE WHEN late THEN order_id END) AS BIGINT) AS late_orders,
        CAST(count(DISTINCT CASE WHEN late THEN order_id END) AS DOUBLE) / count(DISTINCT order_id) AS late_rate,
-       quantile_cont(CAST(delivery_time_minutes AS DOUBLE), 0.5) AS median_delivery_minutes
-FROM j GROUP BY seller_id"""
+       quantile_cont(CAST(minutes AS DOUBLE), 0.5) AS median_delivery_minutes
+FROM o GROUP BY seller_id"""
 
 
 def seller_cohort_activity(fact_order_items: DataFrame) -> DataFrame:

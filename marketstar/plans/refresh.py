@@ -25,11 +25,14 @@ from marketstar.sources.store import TableStore, new_version
 
 def full_refresh(spark: SparkSession, landed: DataFrame, store: TableStore,
                  raw: RawTables | None = None, as_of=None,
-                 publish_first: bool = False) -> DataFrame:
+                 publish_first: bool = False, raise_on_error: bool = True) -> DataFrame:
     """Run every step and return one summary row per step and item.
 
     ``raw`` supplies the raw tables the star schema is built from; when it
-    is None the tables just loaded from the landing area are used.
+    is None the tables just loaded from the landing area are used; it must
+    then hold the product and seller exports, too.  A failed gate publishes
+    neither star tables nor reports: it raises, or with ``raise_on_error``
+    off ends the summary.
     """
     version = new_version()
     summary: list[tuple[str, str, int, bool]] = []
@@ -38,6 +41,7 @@ def full_refresh(spark: SparkSession, landed: DataFrame, store: TableStore,
     landing.land_members(members, f"{store.root}/_landing/archive_members")
     landed_members = landing.read_landed_members(spark, f"{store.root}/_landing/archive_members")
     summary.append(("extract_archives", "members", landed_members.count(), True))
+    summary += [("extract_archives", r.path, 0, False) for r in landing.broken_archives(landed).collect()]
 
     def load(export) -> tuple[str, list, DataFrame]:
         parsed = loaders.load_export(landed, export.table, members=landed_members,
@@ -46,10 +50,11 @@ def full_refresh(spark: SparkSession, landed: DataFrame, store: TableStore,
         store.publish(export.table, version)
         return export.table, parsed.files.collect(), parsed.quarantine
 
-    # The four exports load into separate tables: run their jobs side by side.
+    # The exports load into separate tables: run their jobs side by side.
     loaded: dict[str, DataFrame] = {}
     quarantined = None
-    for table, files, bad in run_all(load, loaders.EXPORTS):
+    exports = loaders.EXPORTS if raw is not None else (*loaders.EXPORTS, *loaders.CATALOG_EXPORTS)
+    for table, files, bad in run_all(load, exports):
         loaded[table] = store.read(table).drop("source")
         for f in files:
             summary.append(("load_csv", f.source, int(f.good_rows), bool(f.loaded)))
@@ -60,11 +65,16 @@ def full_refresh(spark: SparkSession, landed: DataFrame, store: TableStore,
     if raw is None:
         raw = RawTables(spark, tables={**loaded})
     build = star.build_star_schema(raw, store, as_of=as_of, publish_first=publish_first,
-                                   version=version)
+                                   version=version,
+                                   raise_on_error=raise_on_error)
     for name, count in build.row_counts.items():
         summary.append(("build_star_schema", name, count, build.published))
     summary.append(("quality_gate", "failed_checks", build.failed_checks, build.gate_passed))
 
+    summary_schema = "step string, item string, rows bigint, ok boolean"
+    if not build.published:
+        return spark.createDataFrame(summary, summary_schema)
+
     fact = store.read_version("fact_orders", version)
     dim = store.read_version("dim_customers", version)
     by_state = customers.orders_by_customer_state(fact, dim)
@@ -73,4 +83,4 @@ def full_refresh(spark: SparkSession, landed: DataFrame, store: TableStore,
     summary.append(("export_customer_reports", paths["state"], by_state.count(), True))
     monthly = store.write("monthly_revenue", orders.monthly_revenue(fact), version)
     summary.append(("monthly_revenue", "months", monthly.count(), True))
-    return spark.createDataFrame(summary, "step string, item string, rows bigint, ok boolean")
+    return spark.createDataFrame(summary, summary_schema)
