@@ -28,7 +28,7 @@ CLASSES = 64
 _END = FREQUENT
 _PAIRS = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("words", pa.binary()), ("hashes", pa.binary()),
                     ("counts", pa.binary()), ("endings", pa.binary())])
-_REPLY = pa.schema([("kind", pa.string()), ("range", pa.int32()), ("keys", pa.binary()), ("sums", pa.binary()), ("known", pa.binary())])
+_REPLY = pa.schema([("kind", pa.string()), ("range", pa.int32()), ("keys", pa.binary()), ("sums", pa.binary()), ("known", pa.binary()), ("uses", pa.binary())])
 
 
 def _read(chunk: pa.RecordBatch) -> tuple[w.Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,6 +83,7 @@ def _sum_up(table: pa.Table, ranges: int) -> pa.Table:
     documents, at = np.unique(keys, return_inverse=True)
     sums = np.bincount(at, uses * np.log10(seen + 0.5))
     known = np.bincount(at, uses * (seen > 0)).astype(np.int64)
+    tokens = np.bincount(at, uses).astype(np.int64)
     out = {n: [] for n in _REPLY.names}
 
     def reply(kind: str, target: int, *values: np.ndarray) -> None:
@@ -94,22 +95,24 @@ def _sum_up(table: pa.Table, ranges: int) -> pa.Table:
     cuts = np.append(np.flatnonzero(np.diff(target[order], prepend=-1)), len(order))
     for a, b in zip(cuts, cuts[1:]):
         own = order[a:b]
-        reply("documents", int(target[own[0]]), documents[own], sums[own], known[own])
+        reply("documents", int(target[own[0]]), documents[own], sums[own], known[own], tokens[own])
     top = np.lexsort((words, -total))[:FREQUENT]
     top = top[total[top] > 0]
-    reply("words", 0, words[top].view(np.int64), total[top], endings[first[top]].astype(np.int64))
+    none = np.zeros(0, np.int64)
+    reply("words", 0, words[top].view(np.int64), total[top], endings[first[top]].astype(np.int64), none)
     reply("endings", 0, np.arange(ENDINGS), np.bincount(endings[first], total, ENDINGS).astype(np.int64),
-          np.bincount(endings[first], total > 0, ENDINGS).astype(np.int64))
+          np.bincount(endings[first], total > 0, ENDINGS).astype(np.int64), none)
     return pa.table(out, _REPLY)
 
 
 def _gather(table: pa.Table) -> pa.Table:
-    """Add up what the hash ranges say about each document."""
-    keys, sums, known = (np.frombuffer(b"".join(table[n].to_pylist()), t)
-                         for n, t in (("keys", np.int64), ("sums", np.float64), ("known", np.int64)))
+    """Add up what the hash ranges say about each document; equal rows share a key, so uses counts them all."""
+    keys, sums, known, uses = (np.frombuffer(b"".join(table[n].to_pylist()), t) for n, t in (
+        ("keys", np.int64), ("sums", np.float64), ("known", np.int64), ("uses", np.int64)))
     order = np.lexsort((sums, keys))  # a fixed order of adding, for equal results in every run
     keys, at = np.unique(keys[order], return_inverse=True)
-    return pa.table({"key": keys, "log_sum": np.bincount(at, sums[order]), "n_known": np.bincount(at, known[order]).astype(np.int64)})
+    add = lambda values: np.bincount(at, values[order], len(keys))
+    return pa.table({"key": keys, "log_sum": add(sums), "n_known": add(known).astype(np.int64), "uses": add(uses).astype(np.int64)})
 
 
 def _units(found: w.Words, hashes: np.ndarray, tails: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +166,8 @@ def exchange_clusters(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.n
             table[a] -= after
             table[:, a] -= before
             table[a, a] -= own
-            rows, columns, diagonal = table.sum(1), table.sum(0), np.diag(table)
+            # Other classes keep their own totals, whichever class takes the unit.
+            rows, columns, diagonal = table.sum(1) + before, table.sum(0) + after, np.diag(table)
             gain = ((g(table + after) - g(table)).sum(1) + (g(table + before[:, None]) - g(table)).sum(0)
                     - g(diagonal + after) - g(diagonal + before) + g(diagonal) + g(diagonal + after + before + own)
                     - g(rows + after.sum() + own) + g(rows) - g(columns + before.sum() + own) + g(columns))
@@ -213,7 +217,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     replies = (docs.mapInArrow(lambda b: _count(b, ranges), from_arrow_schema(_PAIRS)).groupBy("range")
                .applyInArrow(lambda t: _sum_up(t, ranges), from_arrow_schema(_REPLY)).checkpoint())
     documents = replies.where("kind = 'documents'").groupBy("range").applyInArrow(
-        _gather, "key bigint, log_sum double, n_known bigint")
+        _gather, "key bigint, log_sum double, n_known bigint, uses bigint")
 
     # At most FREQUENT words and ENDINGS sums come from a range; they meet in a table of fixed size.
     each = lambda kind: replies.where(F.col("kind") == kind).mapInArrow(_numbers, "a bigint, b bigint, c bigint")
@@ -242,10 +246,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     scored = docs.mapInArrow(lambda b: _score(b, frequent, counts, of, steps, emissions),
                              f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, learn boolean, key bigint, "
                              "n_tokens bigint, part double, frequent double")
-    sums = F.coalesce("log_sum", F.lit(0.0))
+    share = (F.col("n_tokens") - 1) / F.col("uses")  # of equal rows, which were counted together
+    sums = F.coalesce(F.col("log_sum") * share, F.lit(0.0))
     size = float(np.log10(total + 0.5 * (different + 1)))
     return scored.join(documents, "key", "left").select(
-        "doc_id", "learn", "n_tokens", (F.coalesce("n_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        "doc_id", "learn", "n_tokens", (F.coalesce(F.round(F.col("n_known") * share), F.lit(0)).cast("bigint") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (sums + float(np.log10(ends + 0.5)) - F.col("n_tokens") * size).alias("base_score"),
         (F.col("part") + sums - F.col("frequent")).alias("score"))
