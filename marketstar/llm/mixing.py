@@ -23,6 +23,7 @@ from marketstar.session import checkpoint_root
 BLOCK = 1000
 #: Documents of a source that are left for the landing, besides the two that a flight leaves.
 LANDING = 12
+SALTS = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple = (1, 2, 3), most: float = 3.0) -> DataFrame:
@@ -89,6 +90,13 @@ def _settle(key: tuple, rows: pa.Table, last: bool) -> pa.Table:
     return rows.set_column(rows.schema.get_field_index("p"), "p", pa.array(p))
 
 
+def _with_source(units: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join facts about each source; there are SALTS copies of them, so a large source joins in many tasks."""
+    facts = facts.withColumnRenamed("source", "_source").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("doc_id", "size"), F.lit(SALTS)).cast("int")
+    return units.join(facts, F.col("source").eqNullSafe(F.col("_source")) & (salt == F.col("_salt"))).drop("_source", "_salt")
+
+
 def draw_copies(docs: DataFrame, weights: tuple = (1, 2, 3), most: float = 3.0) -> DataFrame:
     """How often the mix takes each document: (doc_id, source, size, source_size, target, copies).
 
@@ -99,9 +107,8 @@ def draw_copies(docs: DataFrame, weights: tuple = (1, 2, 3), most: float = 3.0)
     units = (docs.groupBy("doc_id", "source", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
              .agg(F.count("*").alias("rows")).withColumn("weight", F.col("size") * F.col("rows")).checkpoint())
     targets = source_targets(units.select("source", F.col("weight").alias("size")), weights, most).checkpoint()
-    targets = targets.withColumnRenamed("source", "of")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    units = (units.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    units = (_with_source(units, targets)
              .withColumn("whole", F.floor(ratio + 1e-9)).withColumn("p", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
              .withColumn("unit", F.xxhash64("doc_id", "size")))
     settled, level = [], 0
@@ -109,9 +116,7 @@ def draw_copies(docs: DataFrame, weights: tuple = (1, 2, 3), most: float = 3.0)
         # Blocks of one source; a source of any size is spread over as many as it needs.
         sizes = units.groupBy("source").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).checkpoint()
         last = (sizes.agg(F.max("blocks")).first()[0] or 1) <= 1
-        sizes = sizes.withColumnRenamed("source", "of")
-        moved = units.join(sizes, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        moved = moved.withColumn("block", F.pmod(F.xxhash64("unit", F.lit(level)), "blocks")).drop("blocks")
+        moved = _with_source(units, sizes).withColumn("block", F.pmod(F.xxhash64("unit", F.lit(level)), "blocks")).drop("blocks")
         schema = moved.schema
         moved = moved.groupBy("source", "block").applyInArrow(
             lambda key, rows: _settle(key, rows, last), schema).drop("block").checkpoint()
