@@ -64,11 +64,10 @@ def write_archive(pages: DataFrame, folder: str, least: int = 0, date: str = "19
                        F.when(revisits, F.col("first.page_id")).alias("refers_to")))
     records.mapInArrow(lambda b: _headers(b, date), "key string, header binary").write.parquet(f"{folder}/records")
     # One row has the first page's id and payload, so nothing is gathered by payload here.
-    own = first.select("key", F.col("first.page_id").alias("page_id"))
-    bodies = keyed.join(own, keyed["page_id"].eqNullSafe(own["page_id"]) & (keyed["key"] == own["key"])).select(
-        keyed["page_id"], keyed["key"], "payload")
-    (bodies.dropDuplicates(["page_id", "key"]).select("key", "payload")
-     .write.option("compression", "zstd").parquet(f"{folder}/payloads"))
+    page = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias("page")
+    own = first.select(page("first.page_id"), "key")
+    (keyed.select(page("page_id"), "key", "payload").join(own, ["page", "key"]).dropDuplicates(["page", "key"])
+     .select("key", "payload").write.option("compression", "zstd").parquet(f"{folder}/payloads"))
 
 
 def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
