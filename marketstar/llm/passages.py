@@ -5,8 +5,9 @@ smaller id has it too; overlapping repeated windows merge into maximal intervals
 
 Plan: each task hashes the windows of a few megabytes of text at a time.  Repeats inside such a
 chunk are settled at once and leave it as intervals; of the rest, one hash per window and chunk goes
-to the task of its hash range, packed as bytes.  So a passage that millions of documents share
-arrives there once per chunk, not once per document.
+to a task for comparison, packed as bytes.  So a passage that millions of documents share arrives there
+once per chunk, not once per document.  The task is chosen by the least hash of five words inside the
+window.  Neighbouring windows mostly share it, so a passage comes back in few parts, however many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from marketstar.llm import words as w
 
 #: Bytes of a window's hash that are compared within its hash range, besides the range itself.
 WIDTH = 7
+#: Words whose hash chooses where a window is compared.
+ANCHOR = 5
 _FOUND = pa.schema([("range", pa.int32()), ("ids", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary()),
                     ("owner", pa.int64()), ("digest", pa.int64()), ("spans", pa.binary())])
 _MARKS = pa.schema([("owner", pa.int64()), ("digest", pa.int64()), ("spans", pa.binary()), ("hashes", pa.binary())])
@@ -42,6 +45,17 @@ def _digests(found: w.Words, hashes: np.ndarray) -> np.ndarray:
     return w.range_hashes(hashes, found.first[:-1], found.first[1:]).view(np.int64)
 
 
+def _anchors(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The least hash of ANCHOR consecutive words inside each window of size words."""
+    words = min(ANCHOR, size)
+    begin = np.arange(len(hashes) - words + 1)
+    parts = w.range_hashes(hashes, begin, begin + words)
+    least = parts[starts]
+    for step in range(1, size - words + 1):
+        np.minimum(least, parts[starts + step], out=least)
+    return least
+
+
 def _find(batches: Iterable[pa.RecordBatch], size: int, ranges: int) -> Iterator[pa.RecordBatch]:
     """Settle repeats inside each chunk; send the first window of each hash to its hash range."""
     for chunk in w.chunks(batches, "text"):
@@ -62,21 +76,22 @@ def _find(batches: Iterable[pa.RecordBatch], size: int, ranges: int) -> Iterator
         rows: dict[str, list] = {name: [] for name in _FOUND.names}
 
         digests = _digests(found, hashes)
+        spread = w.mix(digests.view(np.uint64) + ids.astype(np.uint64)) % np.uint64(ranges)  # copies go to many tasks
         run_texts, run_starts, run_ends = _runs(texts[late], starts[late], size)
         cuts = np.flatnonzero(np.diff(run_texts, prepend=-1, append=len(ids)))
         for a, b in zip(cuts, cuts[1:]):
             text = run_texts[a]
             spans = np.stack((run_starts[a:b], run_ends[a:b]), 1) - found.first[text]
-            rows["range"].append(int(digests[text] % ranges))
+            rows["range"].append(int(spread[text]))
             rows["owner"].append(int(ids[text]))
             rows["digest"].append(int(digests[text]))
             rows["spans"].append(w.pack(spans.ravel()))
             for name in ("ids", "counts", "hashes"):
                 rows[name].append(None)
 
-        target = (windows[first] >> np.uint64(40)) % np.uint64(ranges)
-        order = first[np.lexsort((rank[texts[first]], target))]
-        target = (windows[order] >> np.uint64(40)) % np.uint64(ranges)
+        target = _anchors(hashes, starts[first], size) % np.uint64(ranges)
+        order = np.lexsort((rank[texts[first]], target))
+        target, order = target[order], first[order]
         cuts = np.append(np.flatnonzero(np.diff(target.astype(np.int64), prepend=-1)), len(order))
         for a, b in zip(cuts, cuts[1:]):
             owners = ids[texts[order[a:b]]]
@@ -114,6 +129,13 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
+def _joined(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in lists, and where those of each list start; a null list is empty."""
+    data, offsets = w.text_bytes(lists.flatten())
+    counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return data, offsets[np.append(0, np.cumsum(counts))]
+
+
 def _cut(batches: Iterable[pa.RecordBatch], size: int, text: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Rebuild each text without the words that its marks cover."""
     for chunk in w.chunks(batches, text):
@@ -121,22 +143,21 @@ def _cut(batches: Iterable[pa.RecordBatch], size: int, text: str, schema: pa.Sch
         hashes = found.hashes()
         counts = found.counts
         edges = np.zeros(len(found.starts) + 1, np.int64)  # +1 where a repeated window starts, -1 behind its end
-        marks = chunk.column("_marks").to_pylist()
-        marked = np.array([bool(m) for m in marks], bool)
+        packed, place = _joined(chunk.column("_hashes"))
+        spans_of = chunk.column("_spans").to_pylist()
+        marked = (np.diff(place) > 0) | np.array([bool(m) for m in spans_of], bool)
         if marked.any():
             digests = _digests(found, hashes)
             starts, windows = found.windows(size, hashes)
             low = windows & np.uint64((1 << 8 * WIDTH) - 1)
             at = np.searchsorted(starts, found.first)
             for i in np.flatnonzero(marked):
-                packed = [m["hashes"] for m in marks[i] if m["hashes"]]
-                if packed:
-                    own = slice(at[i], at[i + 1])
-                    hit = starts[own][np.isin(low[own], w.unpack_hashes(b"".join(packed), WIDTH))]
-                    np.add.at(edges, hit, 1)
-                    np.add.at(edges, hit + size, -1)
-                for m in marks[i]:
-                    if m["spans"] and m["digest"] == digests[i]:
+                own = slice(at[i], at[i + 1])
+                hit = starts[own][np.isin(low[own], w.unpack_hashes(packed[place[i]:place[i + 1]], WIDTH))]
+                np.add.at(edges, hit, 1)
+                np.add.at(edges, hit + size, -1)
+                for m in spans_of[i] or ():
+                    if m["digest"] == digests[i]:
                         spans = w.unpack(m["spans"]).reshape(-1, 2) + found.first[i]
                         np.add.at(edges, spans[:, 0], 1)
                         np.add.at(edges, spans[:, 1], -1)
@@ -181,7 +202,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc
                                                          F.col(text_col).alias("text"))
     found = keyed.mapInArrow(lambda batches: _find(batches, size, ranges), _spark_schema(_FOUND))
     marks = (found.groupBy("range").applyInArrow(_compare, _spark_schema(_MARKS))
-             .groupBy("owner").agg(F.collect_list(F.struct("digest", "spans", "hashes")).alias("_marks")))
+             .groupBy("owner").agg(F.collect_list("hashes").alias("_hashes"),
+                                   F.collect_set(F.when(F.col("spans").isNotNull(), F.struct("digest", "spans"))).alias("_spans")))
     joined = docs.join(marks, docs[id_col] == marks["owner"], "left").drop("owner")
     result = T.StructType([*docs.schema.fields, *(T.StructField(n, T._parse_datatype_string(t))
                                                   for n, t in measures.items())])

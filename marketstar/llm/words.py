@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 WORD = "[^\\x20\\x09-\\x0D]+"
 #: Text bytes that are handled at once; a longer single text forms a chunk of its own.
 CHUNK_BYTES = 4 << 20
+#: Words whose bytes are hashed at once.
+HASHED_WORDS = 50_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -72,7 +74,13 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
     def hashes(self) -> np.ndarray:
-        return range_hashes(_BYTE_VALUES[self.data], self.starts, self.ends)
+        """A hash of each word, worked out for some words at a time: a byte of text takes tens of bytes here."""
+        out = np.empty(len(self.starts), np.uint64)
+        for a in range(0, len(out), HASHED_WORDS):
+            starts, ends = self.starts[a:a + HASHED_WORDS], self.ends[a:a + HASHED_WORDS]
+            out[a:a + HASHED_WORDS] = range_hashes(_BYTE_VALUES[self.data[starts[0]:ends[-1]]],
+                                                   starts - starts[0], ends - starts[0])
+        return out
 
     def windows(self, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of size words inside one text."""
