@@ -7,7 +7,8 @@ Plan: each task hashes the windows of a few megabytes of text at a time.  Repeat
 chunk are settled at once and leave it as intervals; of the rest, one hash per window and chunk goes
 to a task for comparison, packed as bytes.  So a passage that millions of documents share arrives there
 once per chunk, not once per document.  The task is chosen by the least hash of five words inside the
-window.  Neighbouring windows mostly share it, so a passage comes back in few parts, however many tasks.
+window, which neighbouring windows mostly share.  Answers travel packed, too, by the hash of their
+document's id, and are merged to one row per document.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ WIDTH = 7
 ANCHOR = 5
 _FOUND = pa.schema([("range", pa.int32()), ("ids", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary()),
                     ("owner", pa.int64()), ("digest", pa.int64()), ("spans", pa.binary())])
-_MARKS = pa.schema([("owner", pa.int64()), ("digest", pa.int64()), ("spans", pa.binary()), ("hashes", pa.binary())])
+_MARKS = pa.schema([("owner", pa.int64()), ("_hashes", pa.binary()),
+                    ("_spans", pa.list_(pa.struct([("digest", pa.int64()), ("spans", pa.binary())])))])
 
 
 def _runs(texts: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,6 +58,27 @@ def _anchors(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
+def _groups(ids: np.ndarray, ranges: int) -> np.ndarray:
+    """The task that gathers what is found out about each document."""
+    return (w.mix(ids.astype(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+
+
+def _packed(groups: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> Iterator[dict]:
+    """One row per group of hashes that are sorted by group and id."""
+    cuts = np.append(np.flatnonzero(np.diff(groups.astype(np.int64), prepend=-1)), len(groups))
+    for a, b in zip(cuts, cuts[1:]):
+        at = np.flatnonzero(np.concatenate(([True], np.diff(ids[a:b]) != 0)))
+        yield {"range": int(groups[a]), "ids": w.pack(ids[a:b][at]), "counts": w.pack(np.diff(np.append(at, b - a))),
+               "hashes": w.pack_hashes(hashes[a:b], WIDTH)}
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and hashes of all rows that _packed() made."""
+    table = table.filter(pa.compute.is_valid(table["hashes"]))
+    ids = [np.repeat(w.unpack(i), w.unpack(n)) for i, n in zip(table["ids"].to_pylist(), table["counts"].to_pylist())]
+    return np.concatenate([np.zeros(0, np.int64), *ids]), w.unpack_hashes(b"".join(table["hashes"].to_pylist()), WIDTH)
+
+
 def _find(batches: Iterable[pa.RecordBatch], size: int, ranges: int) -> Iterator[pa.RecordBatch]:
     """Settle repeats inside each chunk; send the first window of each hash to its hash range."""
     for chunk in w.chunks(batches, "text"):
@@ -73,67 +96,53 @@ def _find(batches: Iterable[pa.RecordBatch], size: int, ranges: int) -> Iterator
         owner = np.empty(len(order), np.int64)
         owner[order] = np.repeat(rank[texts[first]], np.diff(np.append(np.flatnonzero(new), len(order))))
         late = np.flatnonzero(rank[texts] > owner)
-        rows: dict[str, list] = {name: [] for name in _FOUND.names}
 
         digests = _digests(found, hashes)
-        spread = w.mix(digests.view(np.uint64) + ids.astype(np.uint64)) % np.uint64(ranges)  # copies go to many tasks
+        groups = _groups(ids, ranges)
         run_texts, run_starts, run_ends = _runs(texts[late], starts[late], size)
         cuts = np.flatnonzero(np.diff(run_texts, prepend=-1, append=len(ids)))
+        rows = []
         for a, b in zip(cuts, cuts[1:]):
             text = run_texts[a]
             spans = np.stack((run_starts[a:b], run_ends[a:b]), 1) - found.first[text]
-            rows["range"].append(int(spread[text]))
-            rows["owner"].append(int(ids[text]))
-            rows["digest"].append(int(digests[text]))
-            rows["spans"].append(w.pack(spans.ravel()))
-            for name in ("ids", "counts", "hashes"):
-                rows[name].append(None)
+            rows.append({"range": int(groups[text]), "owner": int(ids[text]), "digest": int(digests[text]),
+                         "spans": w.pack(spans.ravel())})
 
         target = _anchors(hashes, starts[first], size) % np.uint64(ranges)
         order = np.lexsort((rank[texts[first]], target))
         target, order = target[order], first[order]
-        cuts = np.append(np.flatnonzero(np.diff(target.astype(np.int64), prepend=-1)), len(order))
-        for a, b in zip(cuts, cuts[1:]):
-            owners = ids[texts[order[a:b]]]
-            at = np.flatnonzero(np.concatenate(([True], np.diff(owners) != 0)))
-            rows["range"].append(int(target[a]))
-            rows["ids"].append(w.pack(owners[at]))
-            rows["counts"].append(w.pack(np.diff(np.append(at, b - a))))
-            rows["hashes"].append(w.pack_hashes(windows[order[a:b]], WIDTH))
-            for name in ("owner", "digest", "spans"):
-                rows[name].append(None)
-        yield pa.RecordBatch.from_pydict(rows, _FOUND)
-
-
-def _compare(table: pa.Table) -> pa.Table:
-    """For one hash range: the hashes of each document that a document with a smaller id has."""
-    local = table.filter(pa.compute.is_valid(table["owner"]))
-    packed = table.filter(pa.compute.is_valid(table["hashes"]))
-    out = [pa.Table.from_arrays([*(local[n] for n in ("owner", "digest", "spans")),
-                                 pa.nulls(len(local), pa.binary())], schema=_MARKS)]
-    if len(packed):
-        ids = np.concatenate([np.repeat(w.unpack(i), w.unpack(n))
-                              for i, n in zip(packed["ids"].to_pylist(), packed["counts"].to_pylist())])
-        hashes = w.unpack_hashes(b"".join(packed["hashes"].to_pylist()), WIDTH)
-        order = np.argsort(hashes)
-        hashes, ids = hashes[order], ids[order]
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(hashes) > 0)))
-        least = np.repeat(np.minimum.reduceat(ids, starts), np.diff(np.append(starts, len(ids))))
-        late = np.flatnonzero(ids > least)
-        late = late[np.argsort(ids[late], kind="stable")]
-        cuts = np.append(np.flatnonzero(np.concatenate(([True], np.diff(ids[late]) > 0))), len(late)) if len(late) else []
-        owners = [int(ids[late[a]]) for a in cuts[:-1]]
-        found = [w.pack_hashes(hashes[late[a:b]], WIDTH) for a, b in zip(cuts, cuts[1:])]
-        none = [None] * len(owners)
-        out.append(pa.Table.from_pydict({"owner": owners, "digest": none, "spans": none, "hashes": found}, _MARKS))
-    return pa.concat_tables(out)
-
-
-def _joined(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values in lists, and where those of each list start; a null list is empty."""
-    data, offsets = w.text_bytes(lists.flatten())
-    counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-    return data, offsets[np.append(0, np.cumsum(counts))]
+        rows += _packed(target, ids[texts[order]], windows[order])
+        yield pa.RecordBatch.from_pylist(rows, _FOUND)
+
+
+def _compare(table: pa.Table, ranges: int) -> pa.Table:
+    """For one range of windows: the hashes of each document that a document with a smaller id has."""
+    ids, hashes = _unpacked(table)
+    order = np.lexsort((ids, hashes))
+    hashes, ids = hashes[order], ids[order]
+    starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    late = np.flatnonzero(ids > np.repeat(ids[starts], np.diff(np.append(starts, len(ids)))))
+    groups = _groups(ids[late], ranges)
+    order = np.lexsort((ids[late], groups))
+    rows = _packed(groups[order], ids[late][order], hashes[late][order])
+    return pa.concat_tables([table.filter(pa.compute.is_valid(table["owner"])).cast(_FOUND),
+                             pa.Table.from_pylist(list(rows), _FOUND)])
+
+
+def _merge(table: pa.Table) -> pa.Table:
+    """One row per document of a group: its repeated hashes, and the intervals settled in chunks."""
+    spans = table.filter(pa.compute.is_valid(table["owner"])).group_by(["owner", "digest", "spans"]).aggregate([]).sort_by("owner")
+    ids, hashes = _unpacked(table)
+    order = np.argsort(ids, kind="stable")
+    ids, hashes = ids[order], hashes[order]
+    known = spans["owner"].to_numpy()
+    owners = np.unique(np.concatenate((ids, known)))
+    places = [np.append(np.searchsorted(x, owners), len(x)) for x in (ids, known)]
+    packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, pa.py_buffer((places[0] * WIDTH).astype(np.int32)),
+                                                              pa.py_buffer(w.pack_hashes(hashes, WIDTH))])
+    parts = pa.StructArray.from_arrays([spans[n].combine_chunks() for n in ("digest", "spans")], ["digest", "spans"])
+    return pa.Table.from_arrays([pa.array(owners), packed, pa.ListArray.from_arrays(pa.array(places[1], pa.int32()), parts)],
+                                schema=_MARKS)
 
 
 def _cut(batches: Iterable[pa.RecordBatch], size: int, text: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -143,7 +152,7 @@ def _cut(batches: Iterable[pa.RecordBatch], size: int, text: str, schema: pa.Sch
         hashes = found.hashes()
         counts = found.counts
         edges = np.zeros(len(found.starts) + 1, np.int64)  # +1 where a repeated window starts, -1 behind its end
-        packed, place = _joined(chunk.column("_hashes"))
+        packed, place = w.text_bytes(chunk.column("_hashes"))
         spans_of = chunk.column("_spans").to_pylist()
         marked = (np.diff(place) > 0) | np.array([bool(m) for m in spans_of], bool)
         if marked.any():
@@ -201,9 +210,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc
     keyed = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"),
                                                          F.col(text_col).alias("text"))
     found = keyed.mapInArrow(lambda batches: _find(batches, size, ranges), _spark_schema(_FOUND))
-    marks = (found.groupBy("range").applyInArrow(_compare, _spark_schema(_MARKS))
-             .groupBy("owner").agg(F.collect_list("hashes").alias("_hashes"),
-                                   F.collect_set(F.when(F.col("spans").isNotNull(), F.struct("digest", "spans"))).alias("_spans")))
+    marks = (found.groupBy("range").applyInArrow(lambda table: _compare(table, ranges), _spark_schema(_FOUND))
+             .groupBy("range").applyInArrow(_merge, _spark_schema(_MARKS)))
     joined = docs.join(marks, docs[id_col] == marks["owner"], "left").drop("owner")
     result = T.StructType([*docs.schema.fields, *(T.StructField(n, T._parse_datatype_string(t))
                                                   for n, t in measures.items())])
