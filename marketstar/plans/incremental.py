@@ -1,14 +1,15 @@
 """Keep ``fact_orders`` current as raw order and item rows arrive in batches.
 
-State is three Parquet tables partitioned by a hash bucket of ``order_id``:
-the order rows received so far, the per-order item totals (count, exact
-price and freight sums, priced-item count; all mergeable), and the fact
-rows themselves.  A batch touches only the buckets of the order ids it
-carries: those buckets are read, merged with the batch, and written as a
-new batch folder; untouched buckets keep their files.  A batch becomes
-visible when its commit marker is created, so a batch that stopped
-part-way is simply merged again, and merging a committed batch again does
-nothing (no double counting after a restart).
+A batch adds one part to the state: its order rows, and the item totals per
+order it brings (count, exact price and freight sums, priced-item count; all
+mergeable).  So merging costs what the batch costs, whatever was received
+before.  Every ``FAN`` parts of one level are merged into one of the next, so
+a row is rewritten once per level and few parts are read.  The fact table is
+the join of all current parts.
+
+A batch becomes visible with its commit marker, which lists the current parts.
+A batch that stopped part-way is simply merged again, and merging a committed
+batch again does nothing (no double counting after a restart).  Batch ids grow.
 """
 
 from __future__ import annotations
@@ -22,102 +23,67 @@ from marketstar.operators import models
 from marketstar.plans.concurrent import run_all
 from marketstar.sources import fs
 
-STATE_TABLES = ("orders", "totals", "fact")
-DEFAULT_BUCKETS = 16
-ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
-                 "order_delivered_customer_date", "order_estimated_delivery_date")
+#: Parts of one level that are merged into one of the next.
+FAN = 8
+ORDERS = ("order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp, "
+          "order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp")
+TOTALS = ("order_id string, num_items bigint, total_order_revenue decimal(38,2), "
+          "total_freight_cost decimal(38,2), _priced_items bigint")
 
 
 class IncrementalFactOrders:
-    """Bucketed, batch-committed state that yields ``fact_orders`` at any time."""
+    """Batch-committed state that yields ``fact_orders`` at any time."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, fan: int = FAN):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.fan = fan
 
-    def _bucket(self, col: str = "order_id") -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def _commits(self) -> dict[int, list[int]]:
-        out = {}
-        for name in fs.list_names(self.spark, f"{self.root}/_commits"):
-            if name.endswith(".json"):
-                body = json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{name}"))
-                out[int(name.split(".")[0])] = body["buckets"]
-        return out
+    def _commits(self) -> list[str]:
+        return [n for n in fs.list_names(self.spark, f"{self.root}/_commits") if n[:1].isdigit() and n.endswith(".json")]
 
     def committed(self, batch_id: int) -> bool:
-        return batch_id in self._commits()
+        return f"{batch_id:010d}.json" in self._commits()
 
-    def _owners(self) -> dict[int, int]:
-        owner: dict[int, int] = {}
+    def _parts(self) -> list[dict]:
+        """Name and level of the current parts, oldest first."""
         commits = self._commits()
-        for batch_id in sorted(commits):
-            for b in commits[batch_id]:
-                owner[b] = batch_id
-        return owner
-
-    def _read(self, table: str, buckets=None) -> DataFrame | None:
-        owners = self._owners()
-        chosen = sorted(b for b in owners if buckets is None or b in buckets)
-        if not chosen:
-            return None
-        base = f"{self.root}/{table}"
-        # A bucket whose latest batch left no rows in this table has no
-        # folder there; it is empty now, whatever older batches held.
-        paths = [p for p in (f"{base}/batch={owners[b]}/bucket={b}" for b in chosen)
-                 if fs.exists(self.spark, p)]
-        if not paths:
-            return None
-        return (self.spark.read.option("basePath", base).parquet(*paths)
-                .drop("batch"))
+        return json.loads(fs.read_text(self.spark, f"{self.root}/_commits/{max(commits)}")) if commits else []
+
+    def _read(self, table: str, schema: str, parts: list[dict]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{table}/{p['name']}" for p in parts))
+
+    def _write(self, name: str, orders: DataFrame, totals: DataFrame) -> None:
+        empty = {"orders": self._read("orders", ORDERS, []), "totals": self._read("totals", TOTALS, [])}
+
+        def write(item) -> None:
+            table, df = item
+            columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in empty[table].schema]
+            df.select(columns).write.mode("overwrite").parquet(f"{self.root}/{table}/{name}")
+
+        run_all(write, [("orders", orders), ("totals", totals)])
 
     def merge(self, batch_id: int, orders: DataFrame, items: DataFrame) -> bool:
         """Merge one batch of raw rows; returns False if it was already committed."""
         if self.committed(batch_id):
             return False
-        orders = orders.select(*ORDER_COLUMNS).withColumn("bucket", self._bucket())
-        totals = models.order_item_totals(items.filter(F.col("order_id").isNotNull()))
-        totals = totals.withColumn("bucket", self._bucket())
-        touched_rows = (orders.select("bucket").union(totals.select("bucket")).distinct().collect())
-        touched = sorted(r.bucket for r in touched_rows)
-        if not touched:
-            fs.write_new_text(self.spark, f"{self.root}/_commits/{batch_id:010d}.json",
-                              json.dumps({"buckets": []}))
-            return True
-        old_orders = self._read("orders", set(touched))
-        old_totals = self._read("totals", set(touched))
-        all_orders = orders if old_orders is None else old_orders.unionByName(orders)
-        all_totals = totals if old_totals is None else old_totals.unionByName(totals)
-        merged = (models.merge_item_totals(all_totals.drop("bucket"))
-                  .withColumn("bucket", self._bucket()))
-        fact = (models.fact_orders_from_totals(all_orders.drop("bucket"), merged.drop("bucket"),
-                                               exact=False)
-                .withColumn("bucket", self._bucket()))
-        def write(item) -> None:
-            table, df = item
-            (df.write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{self.root}/{table}/batch={batch_id}"))
-
-        # The three state tables of a batch are independent writes.
-        run_all(write, [("orders", all_orders), ("totals", merged), ("fact", fact)])
-        fs.write_new_text(self.spark, f"{self.root}/_commits/{batch_id:010d}.json",
-                          json.dumps({"buckets": touched}))
-        return True
+        parts = [*self._parts(), {"name": f"batch={batch_id}", "level": 0}]
+        self._write(parts[-1]["name"], orders, models.order_item_totals(items.filter(F.col("order_id").isNotNull())))
+        while len(parts) >= self.fan and len({p["level"] for p in parts[-self.fan:]}) == 1:
+            last, parts = parts[-self.fan:], parts[:-self.fan]
+            level = last[0]["level"] + 1
+            parts.append({"name": f"batch={batch_id}-level={level}", "level": level})
+            self._write(parts[-1]["name"], self._read("orders", ORDERS, last),
+                        models.merge_item_totals(self._read("totals", TOTALS, last)))
+        return fs.write_new_text(self.spark, f"{self.root}/_commits/{batch_id:010d}.json", json.dumps(parts))
 
     def fact_orders(self) -> DataFrame:
         """The current fact table (empty until a batch with rows is committed)."""
-        current = self._read("fact")
-        if current is None:
-            return self.spark.createDataFrame([], models.fact_orders(
-                self.spark.createDataFrame([], "order_id string, customer_id string, "
-                                           "order_status string, order_purchase_timestamp timestamp, "
-                                           "order_delivered_customer_date timestamp, "
-                                           "order_estimated_delivery_date timestamp"),
-                self.spark.createDataFrame([], "order_id string, price decimal(18,2), "
-                                           "freight_value decimal(18,2)")).schema)
-        return current.select(*models.FACT_ORDERS_COLUMNS)
+        parts = self._parts()
+        return models.fact_orders_from_totals(self._read("orders", ORDERS, parts),
+                                              models.merge_item_totals(self._read("totals", TOTALS, parts)))
 
 
 def row_order_batches(df: DataFrame, batches: int) -> list[DataFrame]:

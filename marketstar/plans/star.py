@@ -67,13 +67,16 @@ def build_star_schema(raw: RawTables, store: TableStore, *, as_of=None,
         store.stage(name, built[name], version)
         return store.read_version(name, version).count()
 
+    def publish() -> None:
+        for name in STAR_TABLES:
+            step(f"publish:{name}")
+        store.publish(STAR_TABLES, version)  # readers never see tables of two builds
+
     # The five builds are independent: stage them side by side.
     counts = dict(zip(STAR_TABLES, run_all(stage, STAR_TABLES)))
     written = {name: store.read_version(name, version) for name in STAR_TABLES}
     if publish_first:
-        for name in STAR_TABLES:
-            step(f"publish:{name}")
-            store.publish(name, version)
+        publish()
     step("check")
     tables = {"raw_orders": raw.orders, "raw_order_items": raw.items, **written}
     results = quality.run_checks(spark, tables, as_of=as_of)
@@ -81,13 +84,10 @@ def build_star_schema(raw: RawTables, store: TableStore, *, as_of=None,
     store.stage("quality_failures", quality.failure_report(spark, tables, as_of=as_of), version)
     results = store.read_version("quality_results", version)
     gate = quality.quality_gate(results).first()
-    store.publish("quality_results", version)
-    store.publish("quality_failures", version)
+    store.publish(["quality_results", "quality_failures"], version)
     published = publish_first
     if gate["passed"] and not publish_first:
-        for name in STAR_TABLES:
-            step(f"publish:{name}")
-            store.publish(name, version)
+        publish()
         published = True
     build = StarBuild(version, counts, bool(gate["passed"]), published,
                       int(gate["failed_checks"]), int(gate["failed_rows"]))

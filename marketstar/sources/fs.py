@@ -7,6 +7,9 @@ session is configured with.  They run on the Spark driver only.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,17 +35,28 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text``; False if it already exists.
 
-    Creating a new file is atomic on HDFS and object stores alike, which is
-    what makes it usable as a commit marker.
+    The text is written under a temporary name and then renamed, so a reader
+    never sees part of it, and a stop in between leaves no ``path``.
     """
     fs, p = _fs(spark, path)
     if fs.exists(p):
         return False
-    out = fs.create(p, False)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    temporary = hadoop.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(temporary, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(temporary), fs.makeQualified(p), no_overwrite)
+    except Py4JJavaError as error:
+        fs.delete(temporary, False)
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False  # another writer was first
+        raise
     return True
 
 

@@ -2,9 +2,10 @@
 
 Each table lives in ``<root>/<name>/``: every write goes to a fresh version
 folder ``v=<version>``, and publishing appends a small numbered entry to
-``<root>/<name>/_published/`` that names the version.  Readers follow the
-highest entry, so they see either the previous version or the new one,
-never a half-written folder.  A run that stops part-way leaves only
+``<root>/_published/`` that names the current version of every table.
+Readers follow the highest entry, so they see either the previous versions
+or the new ones, never a half-written folder, nor some of several tables
+that are published together.  A run that stops part-way leaves only
 unpublished version folders behind; running again writes new versions and
 publishes them, without cleanup and without duplicate rows.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +46,14 @@ class TableStore:
     def version_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/v={version}"
 
-    def _log(self, name: str) -> str:
-        return f"{self.root}/{name}/_published"
+    def _published(self) -> tuple[int, dict[str, str]]:
+        """Number of the highest log entry, and the version of each table in it."""
+        log = f"{self.root}/_published"
+        entries = [e for e in fs.list_names(self.spark, log) if e[:1].isdigit() and e.endswith(".json")]
+        if not entries:
+            return 0, {}
+        latest = max(entries)
+        return int(latest.split(".")[0]), json.loads(fs.read_text(self.spark, f"{log}/{latest}"))
 
     def stage(self, name: str, df: DataFrame, version: str, partition_by=None) -> str:
         """Write ``df`` as version ``version`` of ``name`` (not yet visible).
@@ -60,22 +68,20 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def publish(self, name: str, version: str) -> None:
-        """Make ``version`` the visible content of ``name`` with one atomic file create."""
-        if not fs.exists(self.spark, f"{self.version_path(name, version)}/_SUCCESS"):
-            raise FileNotFoundError(f"version {version} of {name} was not completely written")
-        entries = fs.list_names(self.spark, self._log(name))
-        seq = max((int(e.split(".")[0]) for e in entries if e.split(".")[0].isdigit()), default=0)
-        record = json.dumps({"version": version})
-        while not fs.write_new_text(self.spark, f"{self._log(name)}/{seq + 1:0{LOG_DIGITS}d}.json", record):
-            seq += 1
+    def publish(self, names: str | Iterable[str], version: str) -> None:
+        """Make ``version`` the visible content of one or more tables, all at once."""
+        names = [names] if isinstance(names, str) else list(names)
+        for name in names:
+            if not fs.exists(self.spark, f"{self.version_path(name, version)}/_SUCCESS"):
+                raise FileNotFoundError(f"version {version} of {name} was not completely written")
+        while True:  # again if another writer took the number
+            number, versions = self._published()
+            record = json.dumps(versions | dict.fromkeys(names, version))
+            if fs.write_new_text(self.spark, f"{self.root}/_published/{number + 1:0{LOG_DIGITS}d}.json", record):
+                return
 
     def current_version(self, name: str) -> str | None:
-        entries = [e for e in fs.list_names(self.spark, self._log(name)) if e.endswith(".json")]
-        if not entries:
-            return None
-        latest = max(entries)
-        return json.loads(fs.read_text(self.spark, f"{self._log(name)}/{latest}"))["version"]
+        return self._published()[1].get(name)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from marketstar.session import DEFAULT_CONF
 from marketstar.sources import fs
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 class BatchLog:
     """A folder of micro-batch outputs, one sub-folder per batch id."""
@@ -49,7 +52,12 @@ class BatchLog:
 def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None],
                   checkpoint: str, output_mode: str = "update",
                   name: str | None = None) -> StreamingQuery:
-    """Process everything available now, then stop; state and progress go to ``checkpoint``."""
+    """Process everything available now, then stop; state and progress go to ``checkpoint``.
+
+    State is kept in RocksDB, however the session was made: it holds every key seen.
+    """
+    conf = stream.sparkSession.conf
+    conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:

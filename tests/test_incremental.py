@@ -9,7 +9,7 @@ from marketstar.sources.raw import RawTables
 
 def test_batches_equal_full_build(spark, sf001, tmp_path):
     raw = RawTables(spark, sf001)
-    state = IncrementalFactOrders(spark, str(tmp_path / "state"), buckets=8)
+    state = IncrementalFactOrders(spark, str(tmp_path / "state"), fan=3)
     orders = row_order_batches(raw.orders, 4)
     items = row_order_batches(raw.items, 4)
     assert sum(b.count() for b in orders) == raw.orders.count()
@@ -32,7 +32,7 @@ def test_batches_equal_full_build(spark, sf001, tmp_path):
 def test_items_arriving_after_their_order(spark, tmp_path):
     from tests.fixture import fixture_tables
     raw = fixture_tables(spark)
-    state = IncrementalFactOrders(spark, str(tmp_path / "state"), buckets=2)
+    state = IncrementalFactOrders(spark, str(tmp_path / "state"), fan=2)
     empty_items = raw.items.limit(0)
     state.merge(1, raw.orders, empty_items)
     assert state.fact_orders().count() == 0
@@ -42,3 +42,26 @@ def test_items_arriving_after_their_order(spark, tmp_path):
     full = models.fact_orders(raw.orders, raw.items)
     current = state.fact_orders()
     assert current.exceptAll(full).count() == 0 and full.exceptAll(current).count() == 0
+
+
+def test_a_batch_writes_only_its_own_rows(spark, sf001, tmp_path):
+    raw = RawTables(spark, sf001)
+    state = IncrementalFactOrders(spark, str(tmp_path / "state"))
+    state.merge(1, raw.orders, raw.items)
+    batch = raw.orders.limit(200).persist()
+    state.merge(2, batch, raw.items.join(batch.select("order_id").distinct(), "order_id", "left_semi"))
+    written = spark.read.parquet(str(tmp_path / "state" / "orders" / "batch=2"))
+    assert written.count() == 200
+    assert spark.read.parquet(str(tmp_path / "state" / "totals" / "batch=2")).count() <= 200
+
+
+def test_stop_before_the_marker_is_complete(spark, tmp_path):
+    from tests.fixture import fixture_tables
+    raw = fixture_tables(spark)
+    state = IncrementalFactOrders(spark, str(tmp_path / "state"))
+    # What a writer leaves that stops between creating a marker and filling it.
+    (tmp_path / "state" / "_commits").mkdir(parents=True)
+    (tmp_path / "state" / "_commits" / ".0000000001.json.0.tmp").write_text("")
+    assert state.merge(1, raw.orders, raw.items)
+    assert not state.merge(1, raw.orders, raw.items)
+    assert state.fact_orders().exceptAll(models.fact_orders(raw.orders, raw.items)).count() == 0
