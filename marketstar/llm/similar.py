@@ -130,8 +130,19 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _lowest(linked: np.ndarray) -> np.ndarray:
+    """The first row that links lead to from each row, over any number of others."""
+    lowest = np.full(len(linked), -1)
+    for row in range(len(linked)):
+        new = np.array([row] if lowest[row] < 0 else [], int)
+        while len(new):
+            lowest[new] = row
+            new = np.flatnonzero(linked[new].any(0) & (lowest < 0))
+    return lowest
+
+
 def _links(table: pa.Table, threshold: float) -> pa.Table:
-    """Per row: the documents similar to it that no earlier bucket holds both of, and one to connect it to."""
+    """Per row: the documents similar to it that no earlier bucket holds both of, and the smallest that links lead to."""
     out = []
     for _, group in _groups(table):
         sets = [np.frombuffer(s, np.uint32) for s in group["shingles"].to_pylist()]
@@ -152,10 +163,7 @@ def _links(table: pa.Table, threshold: float) -> pa.Table:
         fresh = similar & (member @ member.T == 0) if len(known) else similar
         fresh, similar = fresh | fresh.T, similar | similar.T
         rows = np.flatnonzero(similar.any(1))
-        nearest = np.minimum(entry, np.where(similar, entry, np.iinfo(np.int64).max).min(1))
-        partner = np.where(similar, entry, np.iinfo(np.int64).max).min(1)
-        out.append(pa.table({"a": entry[rows], "b": np.where(nearest < entry, nearest, partner)[rows],
-                             "links": (fresh @ weight)[rows]}))
+        out.append(pa.table({"a": entry[rows], "b": entry[_lowest(similar)[rows]], "links": (fresh @ weight)[rows]}))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("links", pa.int64())])
     return pa.concat_tables([t.cast(schema) for t in out]) if out else schema.empty_table()
 

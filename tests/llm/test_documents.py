@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,26 @@ def test_similar_documents(docs, rows):
     assert {r.doc_id: r.n_links for r in got if r.doc_id in parent and r.doc_id != 3} == {i: len(links[i]) for i in parent if i != 3}
 
 
+def test_versions_that_drift_apart_stay_one_class(spark):
+    draw, rows, expected = random.Random(2), [], {}
+    ids = draw.sample(range(10_000), 600)
+    for chain in range(20):
+        words, own = [f"w{chain}x{k}" for k in range(400)], ids[chain * 30:chain * 30 + 30]
+        # Invented versions: each shares 0.85 of its shingles with the next and less than 0.8 with all others.
+        rows += [(i, " ".join(words[8 * k:8 * k + 104])) for k, i in enumerate(own)]
+        expected |= dict.fromkeys(own, min(own))
+    got = similar.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(got) == len(rows) and [r for r in got if r.class_id != expected[r.doc_id]] == []
+
+
+def test_links_of_a_comparison_lead_to_one_row():
+    # The versions 1, 3, 4, 2 each resemble only the next.
+    sets = {i: np.arange(8 * k, 8 * k + 100, dtype=np.uint32).tobytes() for k, i in enumerate((1, 3, 4, 2))}
+    table = pa.table({"entry": [1, 2, 3, 4], "copies": [1] * 4, "buckets": [[7]] * 4, "shingles": [sets[i] for i in (1, 2, 3, 4)],
+                      "bucket": [7] * 4, "block": [0] * 4, "left": [0] * 4, "right": [0] * 4})
+    assert similar._links(table, 0.8).to_pydict() == {"a": [1, 2, 3, 4], "b": [1] * 4, "links": [1, 1, 2, 2]}
+
+
 def test_large_buckets_are_split_and_compared_in_blocks(docs, monkeypatch):
     whole = sorted(map(tuple, similar.similar_documents(docs.where("doc_id is not null")).collect()))
     monkeypatch.setattr(similar, "LEAF", 3)
