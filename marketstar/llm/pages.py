@@ -1,18 +1,20 @@
 """Extract the main text of web pages by wrappers learned from the pages of each host.
 
 A page's DOM tree, with runs of like siblings folded into one, is aligned with those of other pages of its
-host by simple tree matching.  Nodes with the same text on nearly every page are template; the slots where
-the text varies hold content.  Within these, elements that say they are menus, adverts, comments and
-the like are left out.  Partial wrappers are merged in two steps, so no task sees all pages of a host.
+host by simple tree matching.  A block of text that a node has on nearly every page is template, inside an
+article as well as around it; the slots where the text varies hold content.  Within these, elements that say
+they are menus, adverts, comments and the like are left out.  Partial wrappers are merged in two steps, so no
+task sees all pages of a host.
 """
 
 from __future__ import annotations
 
 import html
 import json
+import operator
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 
 from marketstar.session import checkpoint_root
 
-#: Pages of a host on which a text must stay the same to count as template, and the least share of them.
+#: Different pages of a host that must have a text for it to count as template, and the least share of all.
 SUPPORT, CONSTANT = 8, 0.9
 DEEPEST = 150  # elements nested deeper lie side by side, as in browsers
+WINDOW = 64  # after so many more pages, a wrapper forgets texts that few pages have
 GROUPS = 64  # partial wrappers of a host are merged in so many groups first
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -46,6 +49,7 @@ _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
            "option": ({"option"}, {"select"})}
+_NO_WRAPPER = [None, [], []]
 
 
 class Node:
@@ -105,17 +109,57 @@ def parse(source: str) -> Node:
     return root
 
 
-def _fold(node: Node) -> list:
-    """A node for matching: [label, pages, text digest, children]; runs of like siblings become one."""
-    text, children = 0, []
-    for item in node.items:
-        if isinstance(item, str):
-            text = zlib.crc32(item.encode("utf-8", "replace"), text) if item.strip() else text
-        elif item.tag in _INLINE:
-            text = zlib.crc32(repr(_digest(item)).encode(), text)
-        else:
-            children.append(_fold(item))
-    return [node.label, 1, text, _unique(children)]
+def _parts(node: Node) -> Iterator[str | Node]:
+    """The blocks of text directly in a node, with white space joined, and its block elements, in page order."""
+    text: list[str] = []
+
+    def inline(items: list) -> Iterator[str | Node]:
+        for item in items:
+            if isinstance(item, str):
+                text.append(item)
+            elif item.tag == "br":
+                text.append("\n")
+            elif item.tag not in _INLINE:
+                yield from end()
+                yield item
+            elif not item.drop:
+                yield from inline(item.items)
+
+    def end() -> Iterator[str]:
+        block = _SPACE.sub(" ", html.unescape("".join(text))).strip(" ")
+        text.clear()
+        if block:
+            yield block
+
+    yield from inline(node.items)
+    yield from end()
+
+
+def _key(block: str) -> str:
+    return f"{zlib.crc32(block.encode('utf-8', 'replace')):x}"
+
+
+def _fold(node: Node, page: int) -> list:
+    """A node for matching: [label, pages, texts, children]; runs of like siblings become one.
+
+    texts has, for each block of text, the number of pages with it and the digests of some of these.
+    """
+    texts, children = {}, []
+    for part in _parts(node):
+        if isinstance(part, str):
+            texts[_key(part)] = [1, [page]]
+        elif not part.drop:
+            children.append(_fold(part, page))
+    return [node.label, 1, texts, _unique(children)]
+
+
+def _pool(a: dict, b: dict, count: Callable[[int, int], int]) -> dict:
+    """The texts of two nodes; count gives the pages of a text that both have."""
+    out = dict(a)
+    for key, (pages, some) in b.items():
+        known = out.get(key)
+        out[key] = [count(known[0], pages), sorted({*known[1], *some})[:SUPPORT]] if known else [pages, some]
+    return out
 
 
 def _unique(children: list) -> list:
@@ -124,18 +168,10 @@ def _unique(children: list) -> list:
     for node in children:
         known = first.setdefault(node[0], node)
         if known is not node:
-            text = None if None in (known[2], node[2]) else zlib.crc32(b"%d %d" % (known[2], node[2]))
-            first[node[0]] = [node[0], max(known[1], node[1]), text, _unique(known[3] + node[3])]
+            first[node[0]] = [node[0], max(known[1], node[1]), _pool(known[2], node[2], max), _unique(known[3] + node[3])]
     return list(first.values())
 
 
-def _digest(node: Node) -> int:
-    total = 0
-    for item in node.items:
-        total = zlib.crc32((item if isinstance(item, str) else str(_digest(item))).encode("utf-8", "replace"), total)
-    return total
-
-
 def _matches(a: list, b: list) -> list[tuple[int, int]]:
     """Simple tree matching of two lists of children: the largest ordered set of pairs with equal labels."""
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
@@ -156,7 +192,7 @@ def _matches(a: list, b: list) -> list[tuple[int, int]]:
 
 
 def _align(a: list, b: list) -> list:
-    """Merge two lists of nodes; a text digest that differs becomes None, for a slot."""
+    """Merge two lists of nodes; where texts differ from page to page, none of them stays, which makes a slot."""
     out, i, j = [], 0, 0
     for x, y in [*_matches(a, b), (len(a), len(b))]:
         out += a[i:x] + b[j:y]
@@ -165,7 +201,10 @@ def _align(a: list, b: list) -> list:
             pages = p[1] + q[1]
             # A node on few of many pages is no template; without it, odd pages don't make wrappers grow.
             below = [n for n in _align(p[3], q[3]) if pages < 64 or n[1] >= pages / 20]
-            out.append([p[0], pages, p[2] if p[2] == q[2] else None, below])
+            texts = _pool(p[2], q[2], operator.add)
+            if pages // WINDOW > max(p[1], q[1]) // WINDOW:
+                texts = {k: t for k, t in texts.items() if t[0] > pages / WINDOW}
+            out.append([p[0], pages, texts, below])
         i, j = x + 1, y + 1
     return _unique(out)
 
@@ -175,7 +214,7 @@ def _induce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         wrappers: dict[str, list] = {}
         for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            tree = [_fold(parse(source))]
+            tree = [_fold(parse(source), zlib.crc32(source.encode("utf-8", "replace")))]
             wrappers[host] = _align(wrappers[host], tree) if host in wrappers else tree
         groups = [zlib.crc32(str(batch.column("page_id")[0]).encode()) % GROUPS] * len(wrappers)
         yield pa.RecordBatch.from_arrays([pa.array(list(wrappers), pa.string()), pa.array(groups, pa.int32()),
@@ -189,43 +228,39 @@ def _merge(table: pa.Table) -> pa.Table:
     return table.slice(0, 1).set_column(table.schema.get_field_index("wrapper"), "wrapper", pa.array([json.dumps(merged)]))
 
 
-def _read(node: Node, wrapper: list, blocks: list[str], regions: bool, inside: bool, pages: int) -> None:
+def _template(nodes: list, pages: int) -> list:
+    """Keep of a wrapper what is template: [label, texts, children].
+
+    A text must be on nearly all pages that have the article around it, or else on nearly all of the host.
+    """
+    out = []
+    for label, own, texts, children in nodes:
+        of = own if label.split(".")[0] in ("article", "main") else pages
+        same = [k for k, (n, some) in texts.items() if len(some) >= SUPPORT and n >= CONSTANT * of]
+        below = _template(children, of)
+        if same or below:
+            out.append([label, same, below])
+    return out
+
+
+def _finish(table: pa.Table) -> pa.Table:
+    """The wrapper of a host from its last parts."""
+    merged = _merge(table)
+    wrapper = json.loads(merged["wrapper"][0].as_py())
+    return merged.set_column(merged.schema.get_field_index("wrapper"), "wrapper", pa.array([json.dumps(_template(wrapper, wrapper[0][1]))]))
+
+
+def _read(node: Node, wrapper: list, blocks: list[str], regions: bool, inside: bool) -> None:
     """Add the texts of a node's blocks; regions: only those within an article or main element count."""
     inside = inside or node.tag in ("article", "main")
-    text: list[str] = []
-
-    def end() -> None:
-        block = _SPACE.sub(" ", html.unescape("".join(text))).strip(" ")
-        text.clear()
-        if block and (inside or not regions):
-            blocks.append(block)
-
-    def inline(item) -> None:
-        if isinstance(item, str):
-            text.append(item)
-        elif item.tag == "br":
-            text.append("\n")
-        elif not item.drop:
-            for below in item.items:
-                if isinstance(below, str) or below.tag in _INLINE:
-                    inline(below)
-                else:
-                    block(below)
-
-    def block(item: Node) -> None:
-        end()
-        known = slots.get(item.label)
-        template = known and not inside and pages >= SUPPORT and known[1] >= CONSTANT * pages and known[2] is not None and not known[3]
-        if not item.drop and not template:
-            _read(item, known[3] if known else [], blocks, regions, inside, pages)
-
-    slots = {w[0]: w for w in wrapper}
-    for item in node.items:
-        if isinstance(item, str) or item.tag in _INLINE:
-            inline(item)
-        else:
-            block(item)
-    end()
+    _, template, below = wrapper
+    slots = {w[0]: w for w in below}
+    for part in _parts(node):
+        if not isinstance(part, str):
+            if not part.drop:
+                _read(part, slots.get(part.label, _NO_WRAPPER), blocks, regions, inside)
+        elif (inside or not regions) and not (template and _key(part) in template):
+            blocks.append(part)
 
 
 def _has_region(node: Node) -> bool:
@@ -235,8 +270,7 @@ def _has_region(node: Node) -> bool:
 def main_text(source: str, wrapper: list | None = None) -> str:
     """The text of a page's article, one line per block; wrapper is that of its host."""
     tree, blocks = parse(source), []
-    top = wrapper[0] if wrapper else [None, 0, None, []]
-    _read(tree, top[3], blocks, _has_region(tree), False, top[1])
+    _read(tree, wrapper[0] if wrapper else _NO_WRAPPER, blocks, _has_region(tree), False)
     return "\n".join(blocks)
 
 
@@ -265,7 +299,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     schema = "host string, part int, wrapper string"
     wrappers = (pages.select("page_id", "host", "html").mapInArrow(_induce, schema)
                 .groupBy("host", "part").applyInArrow(_merge, schema)
-                .groupBy("host").applyInArrow(_merge, schema).select("host", "wrapper").checkpoint())
+                .groupBy("host").applyInArrow(_finish, schema).select("host", "wrapper").checkpoint())
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
     return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper").mapInArrow(
         _extract, f"page_id {kinds['page_id']}, url string, text string")

@@ -33,6 +33,17 @@ def test_wrappers_drop_what_a_host_repeats(spark):
     assert pages.extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_wrappers_drop_what_repeats_inside_articles(spark):
+    page = ("<body><article><h1>Title {0}</h1><div class='box'>Read us daily</div><p>Story {0} begins</p><p>All rights reserved</p>"
+            "<p>and ends {0}</p></article></body>")
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)]
+    rows += [(i, f"http://copies.example/{i}", page.format(7)) for i in range(20, 40)]
+    got = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[i] == f"Title {i}\nStory {i} begins\nand ends {i}" for i in range(12))
+    # Copies of one page say nothing about what is template.
+    assert got[30] == "Title 7\nRead us daily\nStory 7 begins\nAll rights reserved\nand ends 7"
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(5, "http://a/5", "same é"), (2, "http://a/2", "same é"), (9, None, None), (7, "http://a/7", ""), (8, "http://a b/\r\n", "other"),
             (2, "http://a/2", "same é"), (None, "http://a/n", "other")]
