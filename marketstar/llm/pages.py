@@ -55,22 +55,22 @@ _NO_WRAPPER = [None, [], []]
 class Node:
     """An element with its texts and elements in page order."""
 
-    __slots__ = ("tag", "label", "drop", "items")
+    __slots__ = ("tag", "label", "never", "drop", "items")
 
     def __init__(self, tag: str, attributes: str = "", inside: bool = False):
         found = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
         names = set(re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower()))
         self.tag = "main" if found.get("role") == "main" else tag
-        self.label = f"{tag}.{found.get('class', '')}"
-        self.drop = (tag in _NOT_TEXT or found.get("role", "").lower() in _ROLES or tag == "header" and not inside
-                     or tag not in ("html", "body", "main", "h1") and bool(names & _LABELS))
+        self.label = f"{self.tag}.{found.get('class', '')}"
+        self.never = tag in _NOT_TEXT or found.get("role", "").lower() in _ROLES or tag == "header" and not inside
+        self.drop = self.never or self.tag not in ("html", "body", "main", "article", "h1") and bool(names & _LABELS)
         self.items: list = []
 
 
 def parse(source: str) -> Node:
     """The DOM tree of a page; unclosed and misplaced tags are mended much as browsers do."""
     root = Node("html")
-    stack, place = [root], 0
+    stack, place, article = [root], 0, False
     while place < len(source):
         match = _TOKEN.search(source, place)
         if not match:
@@ -101,6 +101,11 @@ def parse(source: str) -> Node:
                 break
         node = Node(tag, match[3], any(n.tag in ("article", "main") for n in stack))
         stack[-1].items.append(node)
+        # What holds the main element or the first article stays, whatever its name; later ones can be comments.
+        if (node.tag == "main" or node.tag == "article" and not article) and not any(n.never for n in [*stack, node]):
+            article = True
+            for above in stack:
+                above.drop = False
         if tag in _RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, place)
             place = end.end() if end else len(source)

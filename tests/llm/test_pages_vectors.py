@@ -23,6 +23,15 @@ def test_main_text_leaves_out_everything_else():
     assert pages.main_text(page) == "A & B\nOne two three four\nFive <six> é\nx\ny"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><p>Story</p></main><div class='sidebar'>More</div></div>",
+    "<article class='post comments-open'><p>Story</p></article><div id='comments'><article class='comment'>First!</article></div>",
+    "<div class='has-sidebar'><div role='main' id='no-sidebar'><p>Story</p><div class='related'><article>Other</article></div></div></div>",
+    "<nav><article>Teaser</article></nav><div class='social'><article><p>Story</p></article></div>"])
+def test_names_do_not_drop_the_article(page):
+    assert pages.main_text(page) == "Story"
+
+
 def test_wrappers_drop_what_a_host_repeats(spark):
     page = "<html><body><div class='top'>Welcome to our site</div><div class='story'><p>Story {0} begins</p><p>and ends {0}</p></div></body></html>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)]
