@@ -14,6 +14,7 @@ import json
 import operator
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -71,6 +72,7 @@ def parse(source: str) -> Node:
     """The DOM tree of a page; unclosed and misplaced tags are mended much as browsers do."""
     root = Node("html")
     stack, place, article = [root], 0, False
+    deeper: Counter[str] = Counter()  # open elements below the deepest on the stack
     while place < len(source):
         match = _TOKEN.search(source, place)
         if not match:
@@ -83,9 +85,13 @@ def parse(source: str) -> Node:
             continue
         tag = match[2].lower()
         if match[1]:
+            if deeper.get(tag):
+                deeper[tag] -= 1
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag or tag == "main" == stack[depth].tag:
                     del stack[depth:]
+                    deeper.clear()
                     break
                 if tag in _INLINE and stack[depth].tag not in _INLINE:
                     break
@@ -93,11 +99,13 @@ def parse(source: str) -> Node:
         closed, within = _CLOSES.get(tag, (set(), set()))
         if tag not in _INLINE and tag not in _RAW:
             closed, within = closed | {"p"}, within | {"article", "div", "section", "main", "td", "li", "blockquote", "body"} - closed
+        hidden = bool(deeper) and any(deeper.get(t) for t in within)
         for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in within:
+            if hidden or stack[depth].tag in within:
                 break
             if stack[depth].tag in closed:
                 del stack[depth:]
+                deeper.clear()
                 break
         node = Node(tag, match[3], any(n.tag in ("article", "main") for n in stack))
         stack[-1].items.append(node)
@@ -109,8 +117,11 @@ def parse(source: str) -> Node:
         if tag in _RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, place)
             place = end.end() if end else len(source)
-        elif tag not in _VOID and not match[3].endswith("/") and len(stack) < DEEPEST:
-            stack.append(node)
+        elif tag not in _VOID and not match[3].endswith("/"):
+            if len(stack) < DEEPEST:
+                stack.append(node)
+            else:
+                deeper[tag] += 1
     return root
 
 

@@ -32,6 +32,11 @@ def test_names_do_not_drop_the_article(page):
     assert pages.main_text(page) == "Story"
 
 
+def test_ends_of_very_deep_elements_do_not_end_the_article():
+    page = f"<div><article><p>One</p>{'<div>' * 400}<p>Two<p>Three</p>{'</div>' * 400}<p>Four</p></article></div><p>Other</p>"
+    assert pages.main_text(page) == "One\nTwo\nThree\nFour"
+
+
 def test_wrappers_drop_what_a_host_repeats(spark):
     page = "<html><body><div class='top'>Welcome to our site</div><div class='story'><p>Story {0} begins</p><p>and ends {0}</p></div></body></html>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)]
