@@ -6,6 +6,8 @@ functions work on whole chunks of texts with numpy, so no Python code runs per w
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -151,3 +153,14 @@ def unpack_hashes(packed: bytes, width: int) -> np.ndarray:
     out = np.zeros((len(packed) // width, 8), np.uint8)
     out[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
     return out.view(np.uint64).ravel()
+
+
+def count_matches(pattern: re.Pattern[bytes], text: bytes, piece: int = CHUNK_BYTES) -> Counter[bytes]:
+    """How often each match occurs.  No match may hold a space, as a long text is read in pieces that end at one."""
+    found, start = Counter(), 0
+    while start < len(text):
+        end = text.find(b" ", start + piece)
+        end = len(text) if end < 0 else end
+        found.update(pattern.findall(text, start, end))
+        start = end
+    return found
