@@ -12,6 +12,8 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -397,24 +399,26 @@ def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- ingest --------------------------------------------------------------------
 
-def _landed(spark: SparkSession, folder: str) -> DataFrame:
-    return _raw(spark, folder).landed_files
+EXPORT_FILES = [e.file_name for e in loaders.EXPORTS]
 
 
-def _land_archives(spark: SparkSession, landed: DataFrame, run: str) -> DataFrame:
-    """Expand the archives once and keep their members as landed files of this run."""
-    target = f"{run}/archive_members"
-    landing.land_members(landing.extract_archives(landed), target)
-    return landing.read_landed_members(spark, target)
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    return _raw(spark, folder).landed_files
 
 
 def _ingest_run(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/ingest/{new_version()}"
 
 
+def _land_archives(spark: SparkSession, folder: str, landed: DataFrame, run: str, *names: str) -> DataFrame:
+    """Land the archives' members, or those of some names, in the one landing folder of this raw folder."""
+    area = f"{checkpoint_root(spark)}/landing/{re.sub('[^A-Za-z0-9.]+', '_', folder.strip('/'))}"
+    return landing.land_archives(landed, area, f"{run}/landed", names=names or None)
+
+
 def extract_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Expand every zip of the landing area and land its top-level CSV members."""
-    members = _land_archives(spark, _landed(spark, folder), _ingest_run(spark))
+    """Expand every zip of the landing area and land its top-level CSV members as files."""
+    members = _land_archives(spark, folder, _landed(spark, folder), _ingest_run(spark))
     return members.select("archive", "member", "bytes", "content")
 
 
@@ -427,7 +431,7 @@ def discover_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
 def _load(spark: SparkSession, folder: str, table: str, landed: DataFrame | None = None) -> DataFrame:
     run = _ingest_run(spark)
     landed = _landed(spark, folder) if landed is None else landed
-    members = _land_archives(spark, landed, run)
+    members = _land_archives(spark, folder, landed, run, loaders.EXPORTS_BY_TABLE[table].file_name)
     parsed = loaders.load_export(landed, table, members=members, stage_path=f"{run}/parsed/{table}")
     store = TableStore.in_checkpoint_area(spark, "raw")
     return store.write(table, parsed.rows)
@@ -467,7 +471,7 @@ def quarantine_bad_csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every malformed record of the landed exports, written to the quarantine table."""
     run = _ingest_run(spark)
     landed = _landed(spark, folder)
-    members = _land_archives(spark, landed, run)
+    members = _land_archives(spark, folder, landed, run, *EXPORT_FILES)
     bad = loaders.quarantine(landed, members, stage_root=f"{run}/parsed")
     return TableStore.in_checkpoint_area(spark, "raw").write("quarantine", bad)
 
@@ -486,11 +490,10 @@ def load_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_csv_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Item export files read with names from the header and inferred types."""
-    landed = _landed(spark, folder)
-    members = _land_archives(spark, landed, _ingest_run(spark))
-    files = landing.export_files(landed, "market_order_items.csv", members=members)
-    return loaders.infer_csv(files)
+    """Load every landed export as a file of unknown layout; one row per file and column with its inferred type."""
+    landed, run = _landed(spark, folder), _ingest_run(spark)
+    files = landing.export_files(landed, *EXPORT_FILES, members=_land_archives(spark, folder, landed, run, *EXPORT_FILES))
+    return loaders.load_inferred(files, TableStore.in_checkpoint_area(spark, "inferred"), f"{run}/records")
 
 
 # --- listings and written reports ------------------------------------------------

@@ -37,9 +37,7 @@ def full_refresh(spark: SparkSession, landed: DataFrame, store: TableStore,
     version = new_version()
     summary: list[tuple[str, str, int, bool]] = []
 
-    members = landing.extract_archives(landed)
-    landing.land_members(members, f"{store.root}/_landing/archive_members")
-    landed_members = landing.read_landed_members(spark, f"{store.root}/_landing/archive_members")
+    landed_members = landing.land_archives(landed, f"{store.root}/_landing", f"{store.root}/_landed/{version}")
     summary.append(("extract_archives", "members", landed_members.count(), True))
     summary += [("extract_archives", r.path, 0, False) for r in landing.broken_archives(landed).collect()]
 
