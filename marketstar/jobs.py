@@ -17,14 +17,14 @@ import re
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.operators import (approx, audits, customers, listing, models, orders,
-                                  products, quality, sellers)
-from marketstar.plans import incremental, refresh, reports, star
+from marketstar.operators import (approx, audits, baskets, customers, listing, models, orders,
+                                  payments, products, quality, sellers)
+from marketstar.plans import clean, incremental, published, refresh, reports, star
 from marketstar.schemas import STAR_TABLES
 from marketstar.session import checkpoint_root
 from marketstar.sources import landing, loaders
 from marketstar.sources.raw import RawTables
-from marketstar.sources.store import TableStore, new_version
+from marketstar.sources.store import Snapshot, TableStore, new_version
 from marketstar.streaming import landing as stream_landing
 from marketstar.streaming import reports as stream_reports
 
@@ -316,6 +316,19 @@ def quality_failure_report(spark: SparkSession, folder: str, as_of=None) -> Data
     return TableStore.in_checkpoint_area(spark, "quality").write("quality_failures", report)
 
 
+# --- baskets and payments ------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share an order, with how strongly they go together."""
+    return baskets.products_bought_together(_raw(spark, folder).items)
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What was paid for each order against its items and freight."""
+    raw = _raw(spark, folder)
+    return payments.payment_reconciliation(raw.payments, raw.items)
+
+
 # --- estimates ---------------------------------------------------------------
 
 def approx_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,6 +396,22 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return build.summary(spark)
 
 
+def publish_clean_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside the raw rows that fail the checks; build, check and publish the star tables from the rest."""
+    return clean.publish_clean_star_schema(_raw(spark, folder), _store(spark)).summary(spark)
+
+
+def published_star_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star tables, then answer the revenue reports from one snapshot of them.
+
+    The tables are published before they are checked, so that reports come out of flawed data, too.
+    """
+    store = TableStore.in_checkpoint_area(spark, "reported")
+    build = star.build_star_schema(_raw(spark, folder), store, publish_first=True)
+    tables = Snapshot(store, dict.fromkeys(STAR_TABLES, build.version))
+    return published.publish_reports(store, tables)
+
+
 def refresh_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a refresh after staging three tables, rerun it, report published row counts.
 

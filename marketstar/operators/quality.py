@@ -167,7 +167,7 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _as_of_column(as_of) -> Column | None:
+def as_of_column(as_of) -> Column | None:
     if as_of is None:
         return None
     if isinstance(as_of, Column):
@@ -187,7 +187,7 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
     Failing checks never stop the run; the gate decides what happens next.
     """
     suite = list(default_suite() if suite is None else suite)
-    as_of_col = _as_of_column(as_of)
+    as_of_col = as_of_column(as_of)
     frames: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for chk in suite:
@@ -262,7 +262,7 @@ def failure_report(spark: SparkSession, tables: Mapping[str, DataFrame],
     each partition before the shuffle).
     """
     suite = list(default_suite() if suite is None else suite)
-    as_of_col = _as_of_column(as_of)
+    as_of_col = as_of_column(as_of)
     frames: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     for chk in suite:
@@ -321,14 +321,12 @@ def _sql_count(table: str, predicate: str) -> str:
     return f"(SELECT count(*) FROM {table} WHERE {predicate})"
 
 
-def _check_sql(c: Check) -> str:
+def _violation_sql(c: Check) -> str:
+    """SQL predicate that is true on a failing row (row rules only)."""
     col = c.column
     if c.rule == "not_null":
-        failures = _sql_count(c.table, f"{col} IS NULL")
-    elif c.rule == "unique":
-        failures = (f"(SELECT count(*) FROM (SELECT {col} FROM {c.table} WHERE {col} IS NOT NULL "
-                    f"GROUP BY {col} HAVING count(*) > 1))")
-    elif c.rule in ("between", "accepted_range"):
+        return f"{col} IS NULL"
+    if c.rule in ("between", "accepted_range"):
         lo = f"TIMESTAMPTZ '{c.min}+00'" if c.bound_type == "timestamp" else c.min
         hi = "now()" if c.as_of_max else c.max
         ok = []
@@ -336,12 +334,28 @@ def _check_sql(c: Check) -> str:
             ok.append(f"{col} {'>' if c.strictly else '>='} {lo}")
         if hi is not None:
             ok.append(f"{col} {'<' if c.strictly else '<='} {hi}")
-        failures = _sql_count(c.table, f"{col} IS NOT NULL AND NOT ({' AND '.join(ok)})")
-    elif c.rule == "accepted_values":
+        return f"{col} IS NOT NULL AND NOT ({' AND '.join(ok)})"
+    if c.rule == "accepted_values":
         values = ", ".join(f"'{v}'" for v in c.values)
-        failures = _sql_count(c.table, f"{col} IS NOT NULL AND {col} NOT IN ({values})")
-    elif c.rule == "length_between":
-        failures = _sql_count(c.table, f"{col} IS NOT NULL AND NOT (length({col}) BETWEEN {c.min} AND {c.max})")
+        return f"{col} IS NOT NULL AND {col} NOT IN ({values})"
+    if c.rule == "length_between":
+        return f"{col} IS NOT NULL AND NOT (length({col}) BETWEEN {c.min} AND {c.max})"
+    raise ValueError(f"{c.rule} is not a row rule")
+
+
+def row_checks_sql(table: str, *columns: str) -> str:
+    """SQL predicate for rows that fail a default row check of ``table`` (on ``columns``, if given)."""
+    return " OR ".join(f"({_violation_sql(c)})" for c in default_suite()
+                       if c.table == table and c.rule in ROW_RULES and (not columns or c.column in columns))
+
+
+def _check_sql(c: Check) -> str:
+    col = c.column
+    if c.rule in ROW_RULES:
+        failures = _sql_count(c.table, _violation_sql(c))
+    elif c.rule == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {col} FROM {c.table} WHERE {col} IS NOT NULL "
+                    f"GROUP BY {col} HAVING count(*) > 1))")
     elif c.rule == "of_type":
         failures = (f"(SELECT CASE WHEN max(typeof({col})) = 'VARCHAR' OR count(*) = 0 "
                     f"THEN 0 ELSE 1 END FROM {c.table})")
@@ -354,11 +368,12 @@ def _check_sql(c: Check) -> str:
             f"'{c.severity}' AS severity, CAST({failures} AS BIGINT) AS failures")
 
 
-def suite_sql(tables_sql: str, suite: Sequence[Check] | None = None) -> str:
+def suite_sql(tables_sql: str, suite: Sequence[Check] | None = None,
+              final: str = "SELECT *, failures = 0 AS passed FROM results") -> str:
     """SQL computing the check results, given common table expressions for the star tables."""
     suite = list(default_suite() if suite is None else suite)
     body = "\nUNION ALL\n".join(_check_sql(c) for c in suite)
-    return f"{tables_sql}, results AS ({body})\nSELECT *, failures = 0 AS passed FROM results"
+    return f"{tables_sql}, results AS ({body})\n{final}"
 
 
 # SQL twins of the default suite over the raw tables (purchase times bounded by now()).

@@ -63,6 +63,15 @@ RAW_SELLERS = T.StructType([
     T.StructField("seller_state", T.StringType()),
 ])
 
+# Not needed for the star schema, so not one of its six raw tables.
+RAW_ORDER_PAYMENTS = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("payment_sequential", T.LongType()),
+    T.StructField("payment_type", T.StringType()),
+    T.StructField("payment_installments", T.LongType()),
+    T.StructField("payment_value", MONEY),
+])
+
 LANDED_FILES = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modificationTime", T.TimestampType()),

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.schemas import LANDED_FILES, RAW_SCHEMAS
+from marketstar.schemas import LANDED_FILES, RAW_ORDER_PAYMENTS, RAW_SCHEMAS
 from marketstar.session import use_utc
 
 # Known tables are read with their declared schema, which skips reading
 # Parquet footers to discover it; audits read the stored schema instead.
-DECLARED_SCHEMAS = {**RAW_SCHEMAS, "landed_files": LANDED_FILES}
+DECLARED_SCHEMAS = {**RAW_SCHEMAS, "raw_order_payments": RAW_ORDER_PAYMENTS,
+                    "landed_files": LANDED_FILES, "landed_catalog_files": LANDED_FILES}
 
 RAW_TABLE_NAMES = ("raw_orders", "raw_order_items", "raw_products",
                    "raw_category_translation", "raw_customers", "raw_sellers")
@@ -52,6 +53,7 @@ class RawTables:
         "translation": "raw_category_translation",
         "customers": "raw_customers",
         "sellers": "raw_sellers",
+        "payments": "raw_order_payments",
         "landed_files": "landed_files",
     }
 

@@ -16,6 +16,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,19 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """One entry of a store's log.  What is published later changes none of its reads."""
+
+    store: TableStore
+    versions: dict[str, str]
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.versions:
+            raise FileNotFoundError(f"table {name} has not been published under {self.store.root}")
+        return self.store.read_version(name, self.versions[name])
+
+
 class TableStore:
     """Versioned Parquet tables under ``root`` (any Hadoop-compatible path)."""
 
@@ -86,12 +100,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
+    def snapshot(self) -> Snapshot:
+        """The tables as published now, for several reads that must agree with each other."""
+        return Snapshot(self, self._published()[1])
+
     def read(self, name: str) -> DataFrame:
         """The published content of ``name``."""
-        version = self.current_version(name)
-        if version is None:
-            raise FileNotFoundError(f"table {name} has not been published under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, version))
+        return self.snapshot().read(name)
 
     def read_version(self, name: str, version: str) -> DataFrame:
         return self.spark.read.parquet(self.version_path(name, version))

@@ -3,7 +3,8 @@
 import pytest
 
 from marketstar import jobs
-from marketstar.operators import audits, customers, listing, models, orders, products, quality, sellers
+from marketstar.operators import audits, baskets, customers, listing, models, orders, payments, products, quality, sellers
+from marketstar.sources.raw import RAW_TABLE_NAMES
 from tests.conftest import assert_same_rows, duck_over
 
 CASES = [
@@ -54,6 +55,8 @@ CASES = [
     (jobs.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
     (jobs.category_monthly_revenue, products.CATEGORY_MONTHLY_REVENUE_SQL),
     (jobs.seller_cohort_activity, sellers.SELLER_COHORT_ACTIVITY_SQL),
+    (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.payment_reconciliation, payments.PAYMENT_RECONCILIATION_SQL),
 ]
 
 
@@ -62,5 +65,5 @@ CASES = [
 def test_matches_sql(spark, data_root, folder_name, job, sql):
     folder = f"{data_root}/{folder_name}"
     actual = job(spark, folder).collect()
-    expected = duck_over(folder).execute(sql).fetchall()
+    expected = duck_over(folder, (*RAW_TABLE_NAMES, "raw_order_payments")).execute(sql).fetchall()
     assert_same_rows(actual, expected)
