@@ -2,9 +2,10 @@
 
 A page's DOM tree, with runs of like siblings folded into one, is aligned with those of other pages of its
 host by simple tree matching.  A block of text that a node has on nearly every page is template, inside an
-article as well as around it; the slots where the text varies hold content.  Within these, elements that say
-they are menus, adverts, comments and the like are left out.  Partial wrappers are merged in two steps, so no
-task sees all pages of a host.
+article as well as around it.  The slot that holds most of the text that varies from page to page is the content.
+Around it, lists of links are left out.  Containers named after menus, adverts, comments and the like are left out
+everywhere; headings and the text of a line stay, whatever their names.  Partial wrappers are merged in two steps,
+so no task sees all pages of a host.
 """
 
 from __future__ import annotations
@@ -37,11 +38,16 @@ _RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes",
 _NOT_TEXT = _RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "noscript", "template", "svg", "canvas",
                     "object", "video", "audio", "dialog", "menu"}
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu", "menubar"}
-#: Words in class names and ids of elements that are not part of an article.
+_HOLDERS = {"div", "section", "ul", "ol", "dl", "table", "tbody", "tr", "td", "center", "details", "figure"}  # what a name can drop
+_PAGE = {"html", "body", "main", "article"}
+#: Words that name parts of a page outside the article.
 _LABELS = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar aside rail
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer masthead cookie cookies consent gdpr notice notices
+    nav navbar navigation menu breadcrumb breadcrumbs pagination pager header footer masthead cookie cookies consent gdpr notice notices
     alert popup modal overlay newsletter subscribe signup login share sharing social related recommended recommendations
     comment comments respond disqus replies widget widgets toolbar skip""".split())
+#: Words that say nothing more beside them; with any other word, as in related-work, a name is not one of those.
+_NEUTRAL = set("""area bar block bottom box btn button buttons col column container group inner items left link links list main outer page
+    panel post posts right section site slot small stories text thread top unit wrap wrapper""".split())
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-zA-Z][^>]*+(?:>|\Z)""",
                     re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -50,21 +56,28 @@ _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
            "option": ({"option"}, {"select"})}
-_NO_WRAPPER = [None, [], []]
+_NO_WRAPPER = [None, [], [], None]
+
+
+def _is_furniture(name: str) -> bool:
+    words = set(re.findall("[a-z]+", name))
+    return bool(words & _LABELS) and words <= _LABELS | _NEUTRAL
 
 
 class Node:
     """An element with its texts and elements in page order."""
 
-    __slots__ = ("tag", "label", "never", "drop", "items")
+    __slots__ = ("tag", "label", "never", "drop", "head", "items")
 
     def __init__(self, tag: str, attributes: str = "", inside: bool = False):
         found = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
-        names = set(re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')}".lower()))
+        # Ids are often made from headings, so one counts only where no class says more.
+        names = found.get("class", "").lower().split() or [found.get("id", "").lower()]
         self.tag = "main" if found.get("role") == "main" else tag
         self.label = f"{self.tag}.{found.get('class', '')}"
-        self.never = tag in _NOT_TEXT or found.get("role", "").lower() in _ROLES or tag == "header" and not inside
-        self.drop = self.never or self.tag not in ("html", "body", "main", "article", "h1") and bool(names & _LABELS)
+        self.never = tag in _NOT_TEXT or found.get("role", "").lower() in _ROLES
+        self.head = tag == "header" and not inside or any("header" in n for n in names)
+        self.drop = self.never or tag == "header" and not inside or self.tag in _HOLDERS and any(map(_is_furniture, names))
         self.items: list = []
 
 
@@ -114,6 +127,9 @@ def parse(source: str) -> Node:
             article = True
             for above in stack:
                 above.drop = False
+        if tag == "h1":  # a header with the title of the article stays; a site's own name is template
+            for above in stack:
+                above.drop = above.drop and (above.never or not above.head)
         if tag in _RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, place)
             place = end.end() if end else len(source)
@@ -152,21 +168,26 @@ def _parts(node: Node) -> Iterator[str | Node]:
 
 
 def _key(block: str) -> str:
-    return f"{zlib.crc32(block.encode('utf-8', 'replace')):x}"
+    return f"{zlib.crc32(block.encode('utf-8', 'replace')):x}.{len(block)}"
 
 
 def _fold(node: Node, page: int) -> list:
-    """A node for matching: [label, pages, texts, children]; runs of like siblings become one.
+    """A node for matching: [label, pages, texts, children, size, repeated]; runs of like siblings become one.
 
-    texts has, for each block of text, the number of pages with it and the digests of some of these.
+    texts has, for each block of text, the number of pages with it and the digests of some of these.  size is the
+    length of all of them, and repeated tells whether a page has several such nodes side by side.
     """
-    texts, children = {}, []
+    texts, children, size = {}, [], 0
     for part in _parts(node):
         if isinstance(part, str):
             texts[_key(part)] = [1, [page]]
+            size += len(part)
         elif not part.drop:
             children.append(_fold(part, page))
-    return [node.label, 1, texts, _unique(children)]
+    labels = Counter(child[0] for child in children)
+    for child in children:
+        child[5] = labels[child[0]] > 1
+    return [node.label, 1, texts, _unique(children), size, False]
 
 
 def _pool(a: dict, b: dict, count: Callable[[int, int], int]) -> dict:
@@ -184,7 +205,8 @@ def _unique(children: list) -> list:
     for node in children:
         known = first.setdefault(node[0], node)
         if known is not node:
-            first[node[0]] = [node[0], max(known[1], node[1]), _pool(known[2], node[2], max), _unique(known[3] + node[3])]
+            first[node[0]] = [node[0], max(known[1], node[1]), _pool(known[2], node[2], max), _unique(known[3] + node[3]),
+                              known[4] + node[4], known[5] or node[5]]
     return list(first.values())
 
 
@@ -220,7 +242,7 @@ def _align(a: list, b: list) -> list:
             texts = _pool(p[2], q[2], operator.add)
             if pages // WINDOW > max(p[1], q[1]) // WINDOW:
                 texts = {k: t for k, t in texts.items() if t[0] > pages / WINDOW}
-            out.append([p[0], pages, texts, below])
+            out.append([p[0], pages, texts, below, p[4] + q[4], p[5] or q[5]])
         i, j = x + 1, y + 1
     return _unique(out)
 
@@ -244,37 +266,67 @@ def _merge(table: pa.Table) -> pa.Table:
     return table.slice(0, 1).set_column(table.schema.get_field_index("wrapper"), "wrapper", pa.array([json.dumps(merged)]))
 
 
-def _template(nodes: list, pages: int) -> list:
-    """Keep of a wrapper what is template: [label, texts, children].
+def _template(node: list, pages: int) -> list:
+    """What is template in a node of a wrapper, and how much text varies: [label, texts, children, size, repeated].
 
     A text must be on nearly all pages that have the article around it, or else on nearly all of the host.
     """
-    out = []
-    for label, own, texts, children in nodes:
-        of = own if label.split(".")[0] in ("article", "main") else pages
-        same = [k for k, (n, some) in texts.items() if len(some) >= SUPPORT and n >= CONSTANT * of]
-        below = _template(children, of)
-        if same or below:
-            out.append([label, same, below])
-    return out
+    label, own, texts, children, size, repeated = node
+    of = own if label.split(".")[0] in ("article", "main") else pages
+    same = [k for k, (n, some) in texts.items() if len(some) >= SUPPORT and n >= CONSTANT * of]
+    below = [_template(child, of) for child in children]
+    varying = size - sum(texts[k][0] * int(k.split(".")[1]) for k in same) + sum(child[3] for child in below)
+    return [label, same, below, varying, repeated]
+
+
+def _choose(node: list, half: float, above: bool = True) -> list | None:
+    """The final wrapper: [label, template texts, children, place], without nodes that say nothing.
+
+    place is "slot" for the innermost single container with more than half of all varying text, "way" for
+    those around it, else null.
+    """
+    label, same, below, varying, repeated = node
+    tag = label.split(".")[0]
+    chosen = above and varying > half and not repeated and tag in _HOLDERS | _PAGE
+    below = [c for c in (_choose(child, half, chosen and tag not in ("article", "main")) for child in below) if c]
+    place = None if not chosen else "way" if any(child[3] for child in below) else "slot"
+    return [label, same, below, place] if same or below or place else None
 
 
 def _finish(table: pa.Table) -> pa.Table:
     """The wrapper of a host from its last parts."""
     merged = _merge(table)
-    wrapper = json.loads(merged["wrapper"][0].as_py())
-    return merged.set_column(merged.schema.get_field_index("wrapper"), "wrapper", pa.array([json.dumps(_template(wrapper, wrapper[0][1]))]))
+    root = json.loads(merged["wrapper"][0].as_py())[0]
+    template = _template(root, root[1])
+    chosen = _choose(template, template[3] / 2, root[1] >= SUPPORT)
+    return merged.set_column(merged.schema.get_field_index("wrapper"), "wrapper", pa.array([json.dumps(chosen)]))
+
+
+def _is_link_list(node: Node) -> bool:
+    """Whether more than half of a node's text is in links.  Headings are none."""
+    def measure(items: list, linked: bool) -> Iterator[tuple[int, int]]:
+        for item in items:
+            if isinstance(item, str):
+                length = len(item.strip())
+                yield length * linked, length
+            elif re.fullmatch("h[1-6]", item.tag):
+                yield 0, sum(n for _, n in measure(item.items, False))
+            elif not item.drop:
+                yield from measure(item.items, linked or item.tag == "a")
+    sizes = list(measure([node], False))
+    return 2 * sum(n for n, _ in sizes) > sum(n for _, n in sizes)
 
 
 def _read(node: Node, wrapper: list, blocks: list[str], regions: bool, inside: bool) -> None:
     """Add the texts of a node's blocks; regions: only those within an article or main element count."""
     inside = inside or node.tag in ("article", "main")
-    _, template, below = wrapper
+    _, template, below, place = wrapper
     slots = {w[0]: w for w in below}
     for part in _parts(node):
         if not isinstance(part, str):
-            if not part.drop:
-                _read(part, slots.get(part.label, _NO_WRAPPER), blocks, regions, inside)
+            known = slots.get(part.label, _NO_WRAPPER)
+            if not part.drop and not (place == "way" and not known[3] and _is_link_list(part)):
+                _read(part, known, blocks, regions, inside)
         elif (inside or not regions) and not (template and _key(part) in template):
             blocks.append(part)
 
@@ -286,7 +338,7 @@ def _has_region(node: Node) -> bool:
 def main_text(source: str, wrapper: list | None = None) -> str:
     """The text of a page's article, one line per block; wrapper is that of its host."""
     tree, blocks = parse(source), []
-    _read(tree, wrapper[0] if wrapper else _NO_WRAPPER, blocks, _has_region(tree), False)
+    _read(tree, wrapper or _NO_WRAPPER, blocks, _has_region(tree), False)
     return "\n".join(blocks)
 
 
@@ -307,7 +359,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined
     by line feeds.  A null or empty page has an empty text.  Pages without a url share one wrapper, and
-    repeated rows count as pages of their own.
+    repeated rows count as pages of their own.  Fewer than 8 different pages of a host can't show what is
+    template: there, only tags and names decide.
     """
     checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))

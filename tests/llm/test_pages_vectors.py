@@ -32,6 +32,24 @@ def test_names_do_not_drop_the_article(page):
     assert pages.main_text(page) == "Story"
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<article><section id='related-work'><h2 id='related'>Related work</h2><p>A</p></section><h2 id='sharing-data'>Sharing data</h2></article>",
+     "Related work\nA\nSharing data"),
+    ("<article><p>Use the <code class='nav'>nav</code> tag</p><div class='comments'>First!</div></article>", "Use the nav tag"),
+    ("<header class='entry-header'><h1>Title</h1></header><div id='site-footer'>Us</div><div class='text'>Story</div>", "Title\nStory")])
+def test_names_alone_drop_no_sections_headings_or_words(page, text):
+    assert pages.main_text(page) == text
+
+
+def test_the_wrapper_finds_the_content_without_names(spark):
+    page = ("<body><div class='x1'>Our paper</div><h1>Title {0}</h1><div class='x2'><p>Story {0} begins here.</p><ul><li><a href='/s'>Source {0}</a></ul></div>"
+            "<div class='x3'><a href='/a'>Read {0} next</a></div></body>")
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)] + [(30, "http://b.example", page.format(30))]
+    got = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[i] == f"Title {i}\nStory {i} begins here.\nSource {i}" for i in range(12))
+    assert got[30] == "Our paper\nTitle 30\nStory 30 begins here.\nSource 30\nRead 30 next"
+
+
 def test_ends_of_very_deep_elements_do_not_end_the_article():
     page = f"<div><article><p>One</p>{'<div>' * 400}<p>Two<p>Three</p>{'</div>' * 400}<p>Four</p></article></div><p>Other</p>"
     assert pages.main_text(page) == "One\nTwo\nThree\nFour"
