@@ -138,14 +138,15 @@ def count_words(text: str = "text"):
 
 
 def mix_documents(docs: DataFrame, weights: tuple = (1, 2, 3), most: float = 3.0) -> DataFrame:
-    """The documents that the mix takes, with their columns as they were; one taken twice is there twice."""
-    docs = docs.withColumn("_size", count_words())
-    copies = draw_copies(docs.select("doc_id", "source", F.col("_size").alias("size")), weights, most)
-    copies = copies.where("copies > 0").select(F.struct("doc_id", "source", "size").alias("_unit"), "copies")
-    mine = F.struct("doc_id", "source", F.col("_size").alias("size"))
-    return (docs.withColumn("_mine", mine).join(copies, F.col("_mine").eqNullSafe(F.col("_unit")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .drop("_size", "_mine", "_unit", "_copy", "copies"))
+    """The documents that the mix takes, with their columns as they were; one taken twice is there twice.
+
+    Rows equal in doc_id, source and size are taken equally often, so many of them meet a target less closely.
+    """
+    units = docs.select(F.struct("*").alias("row"), F.struct("doc_id", "source", count_words().alias("size")).alias("own"))
+    copies = draw_copies(units.select("own.*"), weights, most)
+    copies = copies.where("copies > 0").select(F.struct("doc_id", "source", "size").alias("unit"), "copies")
+    return (units.join(copies, F.col("own").eqNullSafe(F.col("unit")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketstar.llm.columns import free_name
 from marketstar.session import checkpoint_root
 
 #: Pieces that one task packs together; more of them leave smaller gaps.
@@ -114,11 +115,11 @@ def best_two_fit(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarra
     return bins, offsets
 
 
-def _pack(rows: pa.Table, limit: int) -> pa.Table:
-    rows = rows.sort_by([("length", "ascending"), ("row", "ascending")])
+def _pack(rows: pa.Table, limit: int, block: str, order: str) -> pa.Table:
+    rows = rows.sort_by([("length", "ascending"), (order, "ascending")])
     bins, offsets = best_two_fit(rows["length"].to_numpy(), limit)
-    sequences = rows["block"].to_numpy() * (1 << 32) + bins
-    return (rows.drop_columns(["block", "row"]).append_column("sequence_id", pa.array(sequences))
+    sequences = rows[block].to_numpy() * (1 << 32) + bins
+    return (rows.drop_columns([block, order]).append_column("sequence_id", pa.array(sequences))
             .append_column("offset", pa.array(offsets)))
 
 
@@ -128,11 +129,12 @@ def pack_pieces(pieces: DataFrame, limit: int = 1024) -> DataFrame:
     Offsets in a sequence follow each other without gaps.  Repeated rows are packed like any others.
     """
     checkpoint_root(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset", "block", "row").checkpoint()
+    pieces = pieces.drop("sequence_id", "offset").checkpoint()
     blocks = max(1, -(-pieces.count() // BLOCK))
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id bigint, offset bigint"
-    return (pieces.withColumn("row", F.xxhash64(*pieces.columns)).withColumn("block", F.pmod("row", F.lit(blocks)).cast("bigint"))
-            .groupBy("block").applyInArrow(lambda rows: _pack(rows, limit), schema))
+    block, order = free_name(pieces, "block"), free_name(pieces, "order")
+    return (pieces.withColumn(order, F.xxhash64(*pieces.columns)).withColumn(block, F.pmod(order, F.lit(blocks)).cast("bigint"))
+            .groupBy(block).applyInArrow(lambda rows: _pack(rows, limit, block, order), schema))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:

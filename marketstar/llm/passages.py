@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketstar.llm import words as w
+from marketstar.llm.columns import free_name, hash_ranges
 
 #: Bytes of a window's hash that are compared within its hash range, besides the range itself.
 WIDTH = 7
@@ -29,8 +30,8 @@ WIDTH = 7
 ANCHOR = 5
 _FOUND = pa.schema([("range", pa.int32()), ("ids", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary()),
                     ("owner", pa.int64()), ("digest", pa.int64()), ("spans", pa.binary())])
-_MARKS = pa.schema([("owner", pa.int64()), ("_hashes", pa.binary()),
-                    ("_spans", pa.list_(pa.struct([("digest", pa.int64()), ("spans", pa.binary())])))])
+_MARKS = pa.schema([("owner", pa.int64()), ("hashes", pa.binary()),
+                    ("spans", pa.list_(pa.struct([("digest", pa.int64()), ("spans", pa.binary())])))])
 
 
 def _runs(texts: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,15 +146,15 @@ def _merge(table: pa.Table) -> pa.Table:
                                 schema=_MARKS)
 
 
-def _cut(batches: Iterable[pa.RecordBatch], size: int, text: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rebuild each text without the words that its marks cover."""
+def _cut(batches: Iterable[pa.RecordBatch], size: int, text: str, marks: list[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rebuild each text without the words that its marks cover; marks names their columns of hashes and spans."""
     for chunk in w.chunks(batches, text):
         found = w.split_words(chunk.column(text))
         hashes = found.hashes()
         counts = found.counts
         edges = np.zeros(len(found.starts) + 1, np.int64)  # +1 where a repeated window starts, -1 behind its end
-        packed, place = w.text_bytes(chunk.column("_hashes"))
-        spans_of = chunk.column("_spans").to_pylist()
+        packed, place = w.text_bytes(chunk.column(marks[0]))
+        spans_of = chunk.column(marks[1]).to_pylist()
         marked = (np.diff(place) > 0) | np.array([bool(m) for m in spans_of], bool)
         if marked.any():
             digests = _digests(found, hashes)
@@ -202,21 +203,21 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc
     texts stay as they are.  Rows with the same id never cut each other.  A row without an id stays
     whole and cuts nothing.  White space around kept words is kept.
     """
-    spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     measures = {"n_words": "bigint", "n_removed": "bigint", "removed": "array<struct<start:int,end:int>>"}
     docs = docs.drop(*measures)
 
     keyed = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"),
                                                          F.col(text_col).alias("text"))
+    ranges = hash_ranges(keyed)
     found = keyed.mapInArrow(lambda batches: _find(batches, size, ranges), _spark_schema(_FOUND))
     marks = (found.groupBy("range").applyInArrow(lambda table: _compare(table, ranges), _spark_schema(_FOUND))
              .groupBy("range").applyInArrow(_merge, _spark_schema(_MARKS)))
-    joined = docs.join(marks, docs[id_col] == marks["owner"], "left").drop("owner")
+    owner, *names = (free_name(docs, name) for name in _MARKS.names)
+    joined = docs.join(marks.toDF(owner, *names), F.col(id_col) == F.col(owner), "left").drop(owner)
     result = T.StructType([*docs.schema.fields, *(T.StructField(n, T._parse_datatype_string(t))
                                                   for n, t in measures.items())])
     schema = _arrow_schema(result)
-    return joined.mapInArrow(lambda batches: _cut(batches, size, text_col, schema), result)
+    return joined.mapInArrow(lambda batches: _cut(batches, size, text_col, names, schema), result)
 
 
 def _spark_schema(schema: pa.Schema) -> T.StructType:

@@ -14,13 +14,13 @@ from marketstar.llm.words import WORD
 _WHITE = " \t\n\u000b\f\r"
 #: Signs that prose hardly uses but markup, tables and listings do.
 SYMBOLS = "#*$%&|<>"
-#: Frequent words of English, French, German and Spanish, in lower case.
-STOP_WORDS = """
-    the of and to in is that for it with as was by on be this are from at or an a
-    le la les de des et un une en que qui dans pour sur est du il au par pas ou avec
-    der die das und den von zu mit sich auf für ist im dem nicht ein eine als
-    el los las y con su para es del al lo se no como más por
-""".split()
+#: Frequent words by language, in lower case.
+STOP_WORDS = {
+    "en": "the of and to in is that for it with as was by on be this are from at or an a",
+    "fr": "le la les de des et un une en que qui dans pour sur est du il au par pas ou avec",
+    "de": "der die das und den von zu mit sich auf für ist im dem nicht ein eine als",
+    "es": "el los las y con su para es del al lo se no como más por",
+}
 
 #: Least and greatest value of each measure in a text worth keeping; None: no bound.
 RULES = {
@@ -55,7 +55,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.lit(3), i - F.coalesce(F.get("_starts", k - 1), F.lit(-3)))), F.lit(0), lambda a, b: a + b)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     docs = docs.withColumn("_lines", lines).withColumn("_joined", F.array_join("_words", ""))
-    stop_words = [form(x) for x in STOP_WORDS for form in (str.lower, str.capitalize, str.upper)]
+    stop_words = [form(x) for x in " ".join(STOP_WORDS.values()).split() for form in (str.lower, str.capitalize, str.upper)]
     count = lambda c: c.cast("bigint")
     return docs.withColumn("_quality", F.struct(
         count(size).alias("n_words"),
@@ -83,11 +83,17 @@ def ratios(q: str = "_quality") -> dict[str, Column]:
     }
 
 
-def passes(rules: dict[str, tuple], q: str = "_quality") -> Column:
-    """Whether the counts in column q keep all the rules."""
+def passes(rules: dict[str, tuple], q: str = "_quality", lang: Column | None = None) -> Column:
+    """Whether the counts in column q keep all the rules.
+
+    Texts whose lang names a language without a list of stop words need none.
+    """
     verdict = F.lit(True)
+    listed = F.lit(True) if lang is None else F.coalesce(F.lower(F.substring(lang, 1, 2)).isin(list(STOP_WORDS)), F.lit(True))
     for name, (least, most) in rules.items():
         value = ratios(q)[name]
+        if name == "stop_word_ratio":
+            value = F.when(listed, value).otherwise(F.lit(least))
         verdict = verdict & (F.lit(True) if least is None else value >= least)
         verdict = verdict & (F.lit(True) if most is None else value <= most)
     return verdict
@@ -96,16 +102,19 @@ def passes(rules: dict[str, tuple], q: str = "_quality") -> Column:
 def keep_good_documents(docs: DataFrame, rules: dict[str, tuple] = RULES, text_col: str = "text") -> DataFrame:
     """The documents that keep all the rules, with their columns as they were.
 
-    Null, empty and very short texts have too few words and go.  Equal rows share their fate.
+    Null, empty and very short texts have too few words and go.  Equal rows share their fate.  The language
+    of a text is that of the column lang, if there is one.
     """
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), lang.alias("lang"))
     # A filter moves below projections and would measure a text anew for each word; it stops at a row number.
-    measured = measure(docs, text_col).withColumn("_row", F.monotonically_increasing_id())
-    return measured.where(passes(rules) & (F.col("_row") >= 0)).drop("_quality", "_row")
+    measured = measure(rows).withColumn("number", F.monotonically_increasing_id())
+    return measured.where(passes(rules, lang=F.col("lang")) & (F.col("number") >= 0)).select("row.*")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the counts behind the rules, whether it is too short or repetitive, and the verdict."""
-    docs = measure(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    docs = measure(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang"))
     base = {k: RULES[k] for k in ("n_words", "repeated_share")}
     counts = [F.col(f"_quality.{n}") for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    return docs.select("doc_id", *counts, (~passes(base)).alias("base_failed"), passes(RULES).alias("kept"))
+    return docs.select("doc_id", *counts, (~passes(base)).alias("base_failed"), passes(RULES, lang=F.col("lang")).alias("kept"))
