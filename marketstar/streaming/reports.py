@@ -56,10 +56,10 @@ def status_counts(pairs: DataFrame) -> DataFrame:
 
 
 def stream_order_status_counts(order_stream: DataFrame, work: str) -> DataFrame:
-    log = BatchLog(f"{work}/out", STATUS_PAIRS)
+    log = BatchLog(f"{work}/out", STATUS_PAIRS, ["order_status", "order_id"])
     run_available(status_pairs(order_stream), log, f"{work}/checkpoint")
     spark = order_stream.sparkSession
-    return status_counts(log.latest(spark, ["order_status", "order_id"]))
+    return status_counts(log.latest(spark))
 
 
 # --- seller revenue ----------------------------------------------------------------
@@ -76,9 +76,9 @@ def seller_revenue(item_stream: DataFrame) -> DataFrame:
 
 
 def stream_seller_revenue(item_stream: DataFrame, work: str) -> DataFrame:
-    log = BatchLog(f"{work}/out", SELLER_REVENUE)
+    log = BatchLog(f"{work}/out", SELLER_REVENUE, ["seller_id"])
     run_available(seller_revenue(item_stream), log, f"{work}/checkpoint")
-    latest = log.latest(item_stream.sparkSession, ["seller_id"])
+    latest = log.latest(item_stream.sparkSession)
     return latest.select("seller_id", F.col("items").cast("bigint"),
                          F.col("revenue").cast("double").alias("revenue"))
 
@@ -112,9 +112,9 @@ def hourly_orders(order_stream: DataFrame, lateness: str = LATENESS) -> DataFram
 
 def stream_hourly_orders(order_stream: DataFrame, work: str,
                          lateness: str = LATENESS) -> DataFrame:
-    log = BatchLog(f"{work}/out", HOURLY)
+    log = BatchLog(f"{work}/out", HOURLY, ["hour_start"])
     run_available(hourly_orders(order_stream, lateness), log, f"{work}/checkpoint")
-    return log.latest(order_stream.sparkSession, ["hour_start"])
+    return log.latest(order_stream.sparkSession)
 
 
 # --- monthly revenue from two streams ---------------------------------------------
@@ -143,16 +143,16 @@ def stream_monthly_revenue(order_stream: DataFrame, item_stream: DataFrame, work
     order_keys = [f.name for f in ORDER_ROW_COUNTS.fields if f.name != "copies"]
     order_rows = (order_stream.groupBy(*order_keys).agg(F.count(F.lit(1)).alias("copies")))
     item_totals = models.order_item_totals(item_stream.filter(F.col("order_id").isNotNull()))
-    order_log = BatchLog(f"{work}/orders", ORDER_ROW_COUNTS)
-    item_log = BatchLog(f"{work}/items", ITEM_TOTALS)
+    order_log = BatchLog(f"{work}/orders", ORDER_ROW_COUNTS, order_keys)
+    item_log = BatchLog(f"{work}/items", ITEM_TOTALS, ["order_id"])
     run_available(order_rows, order_log, f"{work}/orders_checkpoint")
     run_available(item_totals, item_log, f"{work}/items_checkpoint")
     spark = order_stream.sparkSession
-    orders_now = order_log.latest(spark, order_keys)
+    orders_now = order_log.latest(spark)
     # Repeated order rows stay repeated, as in the batch fact.
     repeated = orders_now.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     fact = models.fact_orders_from_totals(repeated.drop("copies", "_copy"),
-                                          item_log.latest(spark, ["order_id"]), exact=True)
+                                          item_log.latest(spark), exact=True)
     return order_reports.monthly_revenue(fact)
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketstar.operators import models, orders
 from marketstar.schemas import RAW_ORDERS
@@ -12,6 +13,7 @@ from marketstar.sources.csv_text import parse_export
 from marketstar.sources.raw import RawTables
 from marketstar.streaming import landing as stream_landing
 from marketstar.streaming import reports
+from marketstar.streaming.sinks import BatchLog
 from tests.conftest import assert_same_rows
 
 
@@ -139,3 +141,19 @@ def test_folder_stream_takes_new_drops_once(spark, tmp_path):
     assert sorted(r.order_id for r in loader.table(spark, "raw_orders").collect()) == ["o1", "o2", "o3"]
     files = {r.source.rsplit("/", 2)[-2]: (r.good_rows, r.loaded) for r in loader.results(spark).collect()}
     assert files == {"d1": (2, True), "d2": (1, True)}
+
+
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_a_merged_log_reads_the_same_without_its_old_batches(spark, tmp_path, keys):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    log = BatchLog(str(tmp_path / "log"), schema, keys, merge_every=3)
+    whole = BatchLog(str(tmp_path / "whole"), schema, keys, merge_every=1000)
+    assert log.read(spark).isEmpty()
+    for batch in range(8):
+        rows = spark.createDataFrame([("a", batch), (None, -batch), (f"b{batch % 2}", batch)], schema)
+        for each in (log, whole):
+            each(rows, batch)
+    log(rows, 7)  # a restart writes the last batch again
+    read = (lambda x: x.latest(spark)) if keys else (lambda x: x.read(spark))
+    assert_same_rows(read(log).collect(), read(whole).collect())
+    assert not any(f"batch_id={n}/" in path for path in log.read(spark).inputFiles() for n in range(6))
