@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RANGE_BYTES = 8 << 20  # text for each hash range, so that one fits in memory whatever the corpus
+RANGE_BYTES = 2 << 20  # text for each hash range, so that one fits in memory whatever the corpus
 
 
 def free_name(docs: DataFrame, name: str) -> str:
