@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RANGE_BYTES = 2 << 20  # text for each hash range, so that one fits in memory whatever the corpus
-
 
 def free_name(docs: DataFrame, name: str) -> str:
     """The name, with underscores in front until docs has no column of that name."""
@@ -16,6 +14,6 @@ def free_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def hash_ranges(docs: DataFrame, text_col: str = "text") -> int:
-    """How many hash ranges the words of all texts need."""
-    return 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // RANGE_BYTES
+def hash_ranges(docs: DataFrame, size: int) -> int:
+    """How many hash ranges the words of all texts need, so that one has about size bytes of text, whatever the corpus."""
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // size

@@ -31,6 +31,7 @@ CLASSES = 64
 COMMON = 1 << 17  # a word with one of so many tokens is common: there are never more such words
 PASSES = 2  # over all words, each with the classes of the one before
 WEIGHT = 2.0  # words with the same ending count as much as so many occurrences of a word
+RANGE_BYTES = 8 << 20  # text for each hash range of words
 HELD = 2_000_000  # counts that a task holds before it sends them on
 _END = FREQUENT
 _WORDS = pa.schema([("range", pa.int32()), ("hashes", pa.binary()), ("codes", pa.binary()), ("counts", pa.binary())])
@@ -350,7 +351,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
     learned = docs.where("learn")
-    ranges, ends = hash_ranges(docs), learned.count()
+    ranges, ends = hash_ranges(docs, RANGE_BYTES), learned.count()
     packed = from_arrow_schema(_WORDS)
 
     def tally(units: _Units | None = None) -> DataFrame:

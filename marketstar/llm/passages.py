@@ -28,6 +28,8 @@ from marketstar.llm.columns import free_name, hash_ranges
 WIDTH = 7
 #: Words whose hash chooses where a window is compared.
 ANCHOR = 5
+#: Bytes of text for each task that compares windows.
+RANGE_BYTES = 2 << 20
 _FOUND = pa.schema([("range", pa.int32()), ("ids", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary()),
                     ("owner", pa.int64()), ("digest", pa.int64()), ("spans", pa.binary())])
 _MARKS = pa.schema([("owner", pa.int64()), ("hashes", pa.binary()),
@@ -208,7 +210,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, id_col: str = "doc
 
     keyed = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"),
                                                          F.col(text_col).alias("text"))
-    ranges = hash_ranges(keyed)
+    ranges = hash_ranges(keyed, RANGE_BYTES)
     found = keyed.mapInArrow(lambda batches: _find(batches, size, ranges), _spark_schema(_FOUND))
     marks = (found.groupBy("range").applyInArrow(lambda table: _compare(table, ranges), _spark_schema(_FOUND))
              .groupBy("range").applyInArrow(_merge, _spark_schema(_MARKS)))
