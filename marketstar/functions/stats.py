@@ -28,7 +28,7 @@ def _qname(q: float) -> str:
     return "p" + (f"{q * 100:.10g}").replace(".", "_")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL keys match each other (NULL is a group).
 
     The right side's keys are renamed first, so joining a frame with one
@@ -71,7 +71,7 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str] = (),
     if keys:
         if group_stats is None:
             group_stats = values.groupBy(*keys).agg(range_cuts(F.col("_v"), buckets).alias("_cuts"))
-        bucketed = _null_safe_join(pairs, group_stats.select(*keys, "_cuts"), keys).select(
+        bucketed = null_safe_join(pairs, group_stats.select(*keys, "_cuts"), keys).select(
             *keys, "_v", "_c", F.size(F.filter("_cuts", lambda x: x < F.col("_v"))).alias("_b"))
     else:
         # One group: its cut points are a bounded list (buckets - 1 values),
@@ -97,7 +97,7 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str] = (),
             wanted = wanted | ((F.col("_blo") <= k) & (k < F.col("_blo") + F.col("_bc")))
     targets = per_range.filter(wanted).select(*keys, "_b", "_blo", "_n")
 
-    candidates = _null_safe_join(bucketed, targets, keys + ["_b"])
+    candidates = null_safe_join(bucketed, targets, keys + ["_b"])
     within = (Window.partitionBy(*keys, "_b").orderBy("_v")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = candidates.withColumn("_hi", F.col("_blo") + F.sum("_c").over(within))
@@ -174,5 +174,5 @@ def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
         stacked = moments.unionByName(quant, allowMissingColumns=True)
         return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in STAT_COLUMNS])
     # A column or group of NULLs alone has a count of 0 and no quartiles.
-    joined = _null_safe_join(moments, quant, group, "left")
+    joined = null_safe_join(moments, quant, group, "left")
     return joined.select(*group, *STAT_COLUMNS)

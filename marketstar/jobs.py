@@ -17,9 +17,9 @@ import re
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from marketstar.operators import (approx, audits, baskets, customers, listing, models, orders,
-                                  payments, products, quality, sellers)
-from marketstar.plans import clean, incremental, published, refresh, reports, star
+from marketstar.operators import (approx, audits, baskets, customers, forecasts, listing, models, orders,
+                                  payments, persons, places, products, quality, sellers, transport)
+from marketstar.plans import clean, incremental, landed as landed_plan, published, refresh, reports, star
 from marketstar.schemas import STAR_TABLES
 from marketstar.session import checkpoint_root
 from marketstar.sources import landing, loaders
@@ -622,6 +622,13 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(spark, _landed(spark, folder), store, raw=_raw(spark, folder), raise_on_error=False)
 
 
+def star_schema_from_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn landed exports and archives into a published, checked star schema; rows and revenue per table."""
+    raw = _raw(spark, folder)
+    return landed_plan.star_schema_from_landed_files(
+        raw.landed_files, raw["landed_catalog_files"], TableStore.in_checkpoint_area(spark, "from_landed"))
+
+
 # --- further reports -------------------------------------------------------------
 
 def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -651,3 +658,39 @@ def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def seller_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers per first-sale month cohort still selling N months later."""
     return sellers.seller_cohort_activity(_fact_order_items(_raw(spark, folder)))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person's last purchase, orders and revenue, each with a score from 1 to 5."""
+    raw = _raw(spark, folder)
+    return persons.customer_rfm_scores(_fact_orders(raw), _customers(raw))
+
+
+def places_by_zip_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """The city and state that most customers and sellers of a zip prefix name."""
+    raw = _raw(spark, folder)
+    return places.places_by_zip_prefix(raw.customers, raw.sellers)
+
+
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Late orders per customer state and the stage that made them late."""
+    raw = _raw(spark, folder)
+    return transport.late_delivery_causes(raw.orders, raw.customers)
+
+
+def seller_freight_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight per item for each pair of seller state and customer state."""
+    raw = _raw(spark, folder)
+    return transport.seller_freight_by_distance(raw.orders, raw.items, raw.customers, raw.sellers)
+
+
+def estimate_delivery_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """When orders handed to the carrier will arrive, from earlier deliveries to the same state."""
+    raw = _raw(spark, folder)
+    return transport.estimate_delivery_dates(raw.orders, raw.customers)
+
+
+def forecast_category_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of each product category expected in the next three months."""
+    raw = _raw(spark, folder)
+    return forecasts.forecast_category_items(_fact_order_items(raw), _dim_products(raw))

@@ -43,10 +43,10 @@ EAGER = {"build_star_schema", "refresh_restart_after_stop", "full_refresh", "loa
          "load_raw_customers_csv", "load_category_translation_csv", "quarantine_bad_csv_rows",
          "stream_order_status_counts", "stream_seller_revenue", "stream_dedupe_orders",
          "stream_hourly_orders_watermark", "stream_monthly_revenue",
-         "publish_clean_star_schema", "published_star_reports",
+         "publish_clean_star_schema", "published_star_reports", "star_schema_from_landed_files",
          "run_quality_checks", "quality_gate", "quality_failure_report"}
 # The only Python evaluated inside plans: accent folding of city names.
-PYTHON_ALLOWED = {"customer_city_revenue_normalized"}
+PYTHON_ALLOWED = {"customer_city_revenue_normalized", "places_by_zip_prefix"}
 
 
 @pytest.mark.parametrize("name", [n for n in job_names() if n not in EAGER])

@@ -3,7 +3,8 @@
 import pytest
 
 from marketstar import jobs
-from marketstar.operators import audits, baskets, customers, listing, models, orders, payments, products, quality, sellers
+from marketstar.operators import (audits, baskets, customers, listing, models, orders, payments, persons, places,
+                                  products, quality, sellers, transport)
 from marketstar.sources.raw import RAW_TABLE_NAMES
 from tests.conftest import assert_same_rows, duck_over
 
@@ -57,6 +58,10 @@ CASES = [
     (jobs.seller_cohort_activity, sellers.SELLER_COHORT_ACTIVITY_SQL),
     (jobs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.payment_reconciliation, payments.PAYMENT_RECONCILIATION_SQL),
+    (jobs.customer_rfm_scores, persons.CUSTOMER_RFM_SCORES_SQL),
+    (jobs.places_by_zip_prefix, places.PLACES_BY_ZIP_PREFIX_SQL),
+    (jobs.late_delivery_causes, transport.LATE_DELIVERY_CAUSES_SQL),
+    (jobs.seller_freight_by_distance, transport.SELLER_FREIGHT_BY_DISTANCE_SQL),
 ]
 
 
