@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketstar.operators import (approx, audits, baskets, customers, forecasts, listing, models, orders,
                                   payments, persons, places, products, quality, sellers, transport)
 from marketstar.plans import clean, incremental, landed as landed_plan, published, refresh, reports, star
+from marketstar.plans.concurrent import run_all
 from marketstar.schemas import STAR_TABLES
 from marketstar.session import checkpoint_root
 from marketstar.sources import landing, loaders
@@ -269,39 +269,26 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- data quality ------------------------------------------------------------
 
-class _CheckedTables:
-    """Raw sources plus the five star tables, each computed once for all checks.
+def _checked_tables(spark: SparkSession, raw: RawTables) -> dict[str, DataFrame]:
+    """Raw sources and star tables for the checks.
 
-    The tables built from item aggregations and joins (both facts and the
-    seller dimension) are persisted (memory, spilling to disk) while the
-    checks run, because several checks read each of them; a lost executor
-    only recomputes its share from lineage.  The customer and product
-    dimensions are cheap projections and filters and are read directly.  The
-    result is small (one row per check, or at most ``limit`` rows per check),
-    so it is materialised before the cache is released.
+    Several checks read the facts and the seller dimension, which take joins
+    and aggregations to build; they are written once and read back.
     """
+    built = models.star_schema(raw)
+    store, version = TableStore.in_checkpoint_area(spark, "checked"), new_version()
 
-    CACHED = ("dim_sellers", "fact_order_items", "fact_orders")
+    def stage(name: str) -> DataFrame:
+        store.stage(name, built[name], version)
+        return store.read_version(name, version)
 
-    def __init__(self, spark: SparkSession, raw: RawTables):
-        self.spark = spark
-        star = models.star_schema(raw)
-        self.star = {name: star[name].persist(StorageLevel.MEMORY_AND_DISK) for name in self.CACHED}
-        self.tables = {"raw_orders": raw.orders, "raw_order_items": raw.items, **star, **self.star}
-
-    def materialise(self, result: DataFrame) -> DataFrame:
-        try:
-            rows = result.collect()
-        finally:
-            for df in self.star.values():
-                df.unpersist()
-        return self.spark.createDataFrame(rows, result.schema)
+    names = ("dim_sellers", "fact_order_items", "fact_orders")
+    return {"raw_orders": raw.orders, "raw_order_items": raw.items, **built, **dict(zip(names, run_all(stage, names)))}
 
 
 def run_quality_checks(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The 37 checks on raw sources and star tables, one row per check."""
-    checked = _CheckedTables(spark, _raw(spark, folder))
-    return checked.materialise(quality.run_checks(spark, checked.tables, as_of=as_of))
+    return quality.run_checks(spark, _checked_tables(spark, _raw(spark, folder)), as_of=as_of)
 
 
 def quality_gate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -311,8 +298,7 @@ def quality_gate(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 def quality_failure_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Up to 100 offending rows per failing check, written to the quality_failures table."""
-    checked = _CheckedTables(spark, _raw(spark, folder))
-    report = checked.materialise(quality.failure_report(spark, checked.tables, as_of=as_of))
+    report = quality.failure_report(spark, _checked_tables(spark, _raw(spark, folder)), as_of=as_of)
     return TableStore.in_checkpoint_area(spark, "quality").write("quality_failures", report)
 
 

@@ -4,15 +4,15 @@
   register array per group instead of a shuffle of every distinct id.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary) and
   return actual input values.
-* Heavy hitters use a frequent-items summary (bounded counters per
-  partition) to find candidates, then count only those candidates exactly.
+* Heavy hitters are counted per partition before anything is exchanged, then
+  cut at a share of all rows; these counts are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketstar.functions.dates import month_start
@@ -66,24 +66,10 @@ def approx_top_cities_by_orders(fact_orders: DataFrame, dim_customers: DataFrame
                                 share: float = 0.01) -> DataFrame:
     """Customer cities holding at least ``share`` of joined order rows.
 
-    A frequent-items pass with support ``share / 2`` keeps at most
-    ``2 / share`` counters per partition and returns every city above that
-    support (plus possibly a few below).  Only those candidates are then
-    counted, and the ones at or above ``share`` of all rows are returned.
+    Rows are counted per city where they are read, so only counts are
+    exchanged; they spill to disk when there are more cities than memory holds.
     """
-    joined = orders_with_customers(fact_orders, dim_customers, "customer_city")
-    cities = joined.select("customer_city")
-    candidates = cities.stat.freqItems(["customer_city"], support=share / 2).first()[0]
-    named = [c for c in candidates if c is not None]
-    is_candidate = F.col("customer_city").isin(named) if named else F.lit(False)
-    if any(c is None for c in candidates):
-        is_candidate = is_candidate | F.col("customer_city").isNull()
-    # One pass counts every candidate and, in one extra group, all other
-    # rows; the total is then a sum over at most (candidates + 1) rows.
-    counts = (cities.select(is_candidate.alias("_cand"),
-                            F.when(is_candidate, F.col("customer_city")).alias("customer_city"))
-              .groupBy("_cand", "customer_city").agg(F.count(F.lit(1)).alias("est_rows")))
-    total = F.sum("est_rows").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .filter(F.col("_cand") & (F.col("est_rows") >= F.lit(share) * F.col("_total")))
-            .select("customer_city", F.col("est_rows").cast("bigint").alias("est_rows")))
+    counts = (orders_with_customers(fact_orders, dim_customers, "customer_city")
+              .groupBy("customer_city").agg(F.count(F.lit(1)).alias("est_rows")))
+    total = counts.agg(F.sum("est_rows")).scalar()
+    return counts.where(F.col("est_rows") >= F.lit(share) * total)

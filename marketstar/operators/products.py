@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketstar.functions.dates import month_start
 from marketstar.functions.exact import money
 from marketstar.functions.ranking import top_k_per_group
 from marketstar.functions.stats import describe
@@ -149,14 +150,14 @@ def category_monthly_revenue(fact_order_items: DataFrame, dim_products: DataFram
     Items join the product dimension as in :func:`category_revenue` (dropped
     and unknown products fall out; repeated dimension rows multiply).
     """
-    from marketstar.functions.dates import month_start
+    # Totals by order come first: one product can hold a large part of all items.
     items = (fact_order_items.filter(F.col("product_id").isNotNull())
-             .select("order_id", "product_id", money("price").alias("price"),
-                     month_start("order_purchase_timestamp").alias("month")))
+             .groupBy("order_id", "product_id", month_start("order_purchase_timestamp").alias("month"))
+             .agg(F.count(F.lit(1)).alias("items"), F.sum(money("price")).alias("price")))
     joined = items.join(dim_products.select("product_id", "product_category_name"),
                         "product_id", "inner")
     return (joined.groupBy("product_category_name", "month")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("items"),
+            .agg(F.sum("items").alias("items"),
                  F.count_distinct("order_id").cast("bigint").alias("orders"),
                  F.sum("price").cast("double").alias("revenue")))
 

@@ -211,9 +211,11 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame],
                               .select(*_label(c), "failures"))
             elif c.rule == "relationships":
                 parent = tables[c.parent].select(F.col(f"`{c.parent_column}`").alias("_p"))
-                child = df.select(F.col(f"`{c.column}`").alias("_p")).filter(F.col("_p").isNotNull())
+                # Rows are counted per key before they are exchanged, however many a key has.
+                child = (df.select(F.col(f"`{c.column}`").alias("_p")).filter(F.col("_p").isNotNull())
+                         .groupBy("_p").agg(F.count(F.lit(1)).alias("_n")))
                 orphans = child.join(parent, "_p", "left_anti")
-                frames.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+                frames.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures"))
                               .select(*_label(c), "failures"))
             elif c.rule == "of_type":
                 actual = df.schema[c.column].dataType.simpleString()

@@ -75,7 +75,8 @@ def seller_revenue_by_clean_city(dim_sellers: DataFrame,
 def seller_city_revenue_stats(dim_sellers: DataFrame,
                               fixes: Mapping[str, str] | None = None) -> DataFrame:
     """Eight statistics over the corrected per-city revenue totals."""
-    per_city = seller_revenue_by_clean_city(dim_sellers, fixes)
+    fixes = DEFAULT_CITY_FIXES if fixes is None else fixes
+    per_city = revenue_by(dim_sellers, replace_values("seller_city", fixes), "seller_city")
     return describe(per_city, ["seller_total_order_revenue"], name_column=None)
 
 
