@@ -250,6 +250,12 @@ def enforce_gate(gate_row, raise_on_error: bool = True) -> bool:
     return bool(gate_row["passed"])
 
 
+def failed_suite(results: DataFrame, suite: Sequence[Check] | None = None) -> list[Check]:
+    """The checks of ``suite`` that have failures in ``results``."""
+    failed = {(r.table_name, r.column_name, r.check_name) for r in results.filter("failures > 0").collect()}
+    return [c for c in (default_suite() if suite is None else suite) if (c.table, c.column, c.rule) in failed]
+
+
 REPORT_COLUMNS = ("table_name", "column_name", "check_name", "offending_key", "row_json")
 
 
@@ -312,6 +318,8 @@ def failure_report(spark: SparkSession, tables: Mapping[str, DataFrame],
                           f'{{"column": "{c.column}", "expected": "{c.type_name}", "actual": "{actual}"}}')],
                         "table_name string, column_name string, check_name string, "
                         "offending_key string, row_json string"))
+    if not frames:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in REPORT_COLUMNS))
     offences = _union(frames)
     w = Window.partitionBy("table_name", "column_name", "check_name").orderBy(
         F.col("offending_key").asc_nulls_first(), F.col("row_json").asc_nulls_first())

@@ -69,13 +69,16 @@ def judge_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     return products.join(failed, "product_id", "left").select(*products.columns, REASON)
 
 
-def judge_items(items: DataFrame, sellers_kept: DataFrame) -> DataFrame:
-    """Items that fail a check of their own, or name a seller that is not kept, are rejected."""
+def missing_sellers(items: DataFrame, sellers_kept: DataFrame) -> DataFrame:
+    """Ids of sellers that items name and that are not kept."""
+    return (items.select("seller_id").filter(F.col("seller_id").isNotNull()).distinct()
+            .join(sellers_kept.select("seller_id"), "seller_id", "left_anti"))
+
+
+def judge_items(items: DataFrame, sellers_missing: DataFrame) -> DataFrame:
+    """Items that fail a check of their own, or name a missing seller, are rejected."""
     items = items.distinct()
-    # Few sellers are missing, so the join that marks their items stays small however many items a kept seller has.
-    missing = (items.select("seller_id").filter(F.col("seller_id").isNotNull()).distinct()
-               .join(sellers_kept.select("seller_id"), "seller_id", "left_anti")
-               .withColumn("_missing", F.lit("fact_order_items.seller_id relationships")))
+    missing = sellers_missing.withColumn("_missing", F.lit("fact_order_items.seller_id relationships"))
     return (items.join(missing, "seller_id", "left")
             .select(*items.columns, F.coalesce(failed_check("raw_order_items"), "_missing").alias(REASON)))
 
@@ -85,19 +88,22 @@ def judge_orders(orders: DataFrame, items_judged: DataFrame, customers_kept: Dat
 
     An order without items has no row in the fact and only its own checks count.
     """
-    orders = orders.distinct()
     kept = F.col(REASON).isNull()
     totals = items_judged.groupBy("order_id").agg(
         F.count_if(kept).alias("num_items"), F.sum(F.when(kept, F.col("price"))).alias("total_order_revenue"))
-    known = customers_kept.select("customer_id").distinct().withColumn("_known", F.lit(True))
     totals = totals.withColumn("avg_item_price_per_order", F.col("total_order_revenue").cast("double") / F.nullif("num_items", F.lit(0)))
-    joined = orders.join(totals, "order_id", "left").join(known, "customer_id", "left")
+    # Only ids travel to the customers.  An id with several orders is rejected whichever of them has no customer.
+    unknown = (orders.select("order_id", "customer_id").filter(F.col("customer_id").isNotNull())
+               .join(customers_kept.select("customer_id"), "customer_id", "left_anti")
+               .select("order_id").distinct().withColumn("_unknown", F.lit(True)))
     in_fact = F.coalesce(
         failed_check("fact_orders", as_of, "order_status", "order_purchase_timestamp"),
-        F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), F.lit("fact_orders.customer_id relationships")),
+        F.when(F.col("_unknown"), F.lit("fact_orders.customer_id relationships")),
         F.when(F.col("num_items") > 0, failed_check("fact_orders", as_of, "num_items", "total_order_revenue", "avg_item_price_per_order")))
-    return joined.select(*orders.columns, F.coalesce(
-        _several("order_id"), failed_check("raw_orders"), F.when(F.col("num_items").isNotNull(), in_fact)).alias(REASON))
+    judged = (orders.join(totals, "order_id", "left").join(unknown, "order_id", "left")
+              .select(*orders.columns, F.coalesce(failed_check("raw_orders"), F.when(F.col("num_items").isNotNull(), in_fact)).alias(REASON)))
+    # Repeats go after the joins, which have brought the rows of an id together: whole orders are exchanged once.
+    return judged.distinct().withColumn(REASON, F.coalesce(_several("order_id"), REASON))
 
 
 def publish_clean_star_schema(raw: RawTables, store: TableStore, as_of=None) -> star.StarBuild:
@@ -119,7 +125,9 @@ def publish_clean_star_schema(raw: RawTables, store: TableStore, as_of=None) ->
     independent = {"raw_customers": judge_customers(raw.customers), "raw_sellers": judge_sellers(raw.sellers),
                    "raw_products": judge_products(raw.products, raw.translation)}
     judged = dict(zip(independent, run_all(lambda name: stage(name, independent[name]), independent)))
-    judged["raw_order_items"] = stage("raw_order_items", judge_items(raw.items, kept(judged["raw_sellers"])))
+    # The few missing sellers are written first: Spark then knows how few they are and leaves the items where they are.
+    store.stage("missing_sellers", missing_sellers(raw.items, kept(judged["raw_sellers"])), version)
+    judged["raw_order_items"] = stage("raw_order_items", judge_items(raw.items, store.read_version("missing_sellers", version)))
     judged["raw_orders"] = stage("raw_orders", judge_orders(
         raw.orders, judged["raw_order_items"], kept(judged["raw_customers"]), latest))
 

@@ -81,8 +81,10 @@ def build_star_schema(raw: RawTables, store: TableStore, *, as_of=None,
     tables = {"raw_orders": raw.orders, "raw_order_items": raw.items, **written}
     results = quality.run_checks(spark, tables, as_of=as_of)
     store.stage("quality_results", results, version)
-    store.stage("quality_failures", quality.failure_report(spark, tables, as_of=as_of), version)
     results = store.read_version("quality_results", version)
+    # A check that passed has no rows to report, so the tables are not searched for them.
+    failed = quality.failed_suite(results)
+    store.stage("quality_failures", quality.failure_report(spark, tables, failed, as_of=as_of), version)
     gate = quality.quality_gate(results).first()
     store.publish(["quality_results", "quality_failures"], version)
     published = publish_first

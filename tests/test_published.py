@@ -1,6 +1,9 @@
 """Reports over published tables, and publishing what is left of dirty exports."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from marketstar import jobs
 from marketstar.operators.models import star_schema
@@ -62,3 +65,27 @@ def test_clean_exports_lose_nothing(spark, store):
     build = clean.publish_clean_star_schema(sound, store)
     assert build.published and store.read(clean.QUARANTINE).isEmpty()
     assert build.row_counts == {name: df.count() for name, df in star_schema(sound).items()}
+
+
+def test_whole_orders_are_exchanged_once(spark, capsys):
+    raw = fixture_tables(spark)
+    items = raw.items.withColumn(clean.REASON, F.lit(None).cast("string"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        clean.judge_orders(raw.orders, items, raw.customers).explain(mode="formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("order_estimated_delivery_date" in columns for columns in exchanged) == 1
+
+
+def test_repeated_and_conflicting_orders(spark):
+    raw = fixture_tables(spark)
+    first = raw.orders.where("order_id = 'o1'")
+    orders = raw.orders.union(raw.orders).union(first.withColumn("customer_id", F.lit("c9")))
+    items = raw.items.withColumn(clean.REASON, F.lit(None).cast("string"))
+    judged = clean.judge_orders(orders, items, raw.customers).select("order_id", "customer_id", clean.REASON).collect()
+    assert sorted(map(tuple, judged), key=repr) == [
+        ("o1", "c1", clean.SEVERAL_ROWS), ("o1", "c9", clean.SEVERAL_ROWS), ("o2", "c2", None), ("o3", "c3", None),
+        ("o4", "c4", None), ("o5", "c4", None), ("o6", "c9", "fact_orders.customer_id relationships")]

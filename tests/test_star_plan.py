@@ -50,6 +50,21 @@ def test_passing_gate_publishes(spark, store):
     build = star.build_star_schema(clean, store)
     assert build.gate_passed and build.published
     assert store.read("fact_orders").count() == 4
+    assert store.read("quality_failures").columns == list(quality.REPORT_COLUMNS)
+    assert store.read("quality_failures").isEmpty()
+
+
+def test_only_failed_checks_are_searched_for_rows(spark, store, monkeypatch):
+    searched = []
+    report = quality.failure_report
+    monkeypatch.setattr(quality, "failure_report", lambda spark, tables, suite=None, **options: (
+        searched.extend(quality.default_suite() if suite is None else suite), report(spark, tables, suite, **options))[1])
+    raw = fixture_tables(spark)
+    star.build_star_schema(raw, store)
+    failed = store.read("quality_results").where("NOT passed").collect()
+    assert {(c.table, c.column, c.rule) for c in searched} == {(r.table_name, r.column_name, r.check_name) for r in failed}
+    whole = report(spark, {"raw_orders": raw.orders, "raw_order_items": raw.items, **models.star_schema(raw)})
+    assert sorted(store.read("quality_failures").collect()) == sorted(whole.collect())
 
 
 @pytest.mark.parametrize("stop_at", ["stage:dim_products", "stage:fact_orders",
